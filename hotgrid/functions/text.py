@@ -19,7 +19,7 @@ NUMBER_PATTERN = r"^[ \t]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9
 
 # Date and time at the start of a pickup time text, after leading blanks:
 # digits-digits-digits, one space, digits:digits:digits. Trailing text is ignored.
-TIME_PATTERN = r"^[ \t]*([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
+TIME_PATTERN = r"^[ \t]*([0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+)"
 
 MAX_DOUBLE = sys.float_info.max
 
@@ -33,14 +33,15 @@ def finite(value: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """Decimal text to a finite DOUBLE, or NULL.
+    """Decimal text to DOUBLE; NULL when the text is not a decimal number.
 
     A plain cast would accept ``NaN``, ``inf`` and Java suffixes such as ``1d``;
-    the pattern admits decimal numbers only.
+    the pattern admits decimal numbers only. A number too large for a double
+    becomes infinite, so callers test validity with :func:`finite`. The
+    expression has no conditional branches, which keeps it cheap to repeat when
+    Catalyst copies it into pushed-down filters.
     """
-    core = F.regexp_extract(text, NUMBER_PATTERN, 1)
-    value = F.when(core != "", core.try_cast("double"))
-    return F.when(finite(value), value)
+    return F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast("double")
 
 
 def fields(text: Column, sep: str = ",") -> Column:
@@ -61,26 +62,24 @@ def strip_parentheses(text: Column) -> Column:
 def coordinate_array(text: Column, sep: str = ",") -> Column:
     """All numbers of a coordinate text as ARRAY<DOUBLE>, trailing empty fields dropped.
 
-    An element that does not decode is NULL; callers test the elements they use.
+    An element that is not a finite decimal number is NULL; callers test the
+    elements they use.
     """
     trimmed = F.regexp_replace(text, "(" + _regex_literal(sep) + ")+$", "")
     parts = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(fields(trimmed, sep))
-    return F.transform(parts, lambda p: parse_number(p))
+    return F.transform(parts, lambda p: F.when(finite(parse_number(p)), parse_number(p)))
 
 
 def parse_pickup_time(text: Column) -> Column:
     """Pickup time text to TIMESTAMP_NTZ, or NULL.
 
-    The text must start (after blanks) with a real calendar date and a 24-hour
-    time; out-of-range fields such as 30 February or hour 24 are invalid rather
-    than rolled over, and trailing text such as `` EST`` or ``.000`` is ignored.
+    The text must start (after blanks) with digits-digits-digits, one space and
+    digits:digits:digits forming a real calendar date and a 24-hour time.
+    Out-of-range fields such as 30 February, hour 24 or second 60 are invalid
+    rather than rolled over, and trailing text such as `` EST`` or ``.000`` is
+    ignored. The extracted prefix is cast without a time zone.
     """
-    y, mo, d, h, mi, s = (F.regexp_extract(text, TIME_PATTERN, i).try_cast("int") for i in range(1, 7))
-    in_range = h.between(0, 23) & mi.between(0, 59) & s.between(0, 59)
-    return F.when(
-        in_range,
-        F.try_make_timestamp_ntz(years=y, months=mo, days=d, hours=h, mins=mi, secs=s),
-    )
+    return F.regexp_extract(text, TIME_PATTERN, 1).try_cast("timestamp_ntz")
 
 
 def _regex_literal(sep: str) -> str:

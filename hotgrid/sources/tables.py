@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hotgrid.functions.text import coordinate, parse_pickup_time, strip_parentheses
+from hotgrid.functions.rows import keep_where
+from hotgrid.functions.text import coordinate, finite, parse_pickup_time, strip_parentheses
 
 TRIPS_SCHEMA = T.StructType(
     [
@@ -94,8 +95,23 @@ SCHEMAS = {
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<tables_dir>/<name>.parquet`` with its declared schema.
+
+    Text decoding is the CPU-heavy step of every job. When a table arrives in
+    fewer scan partitions than the cluster has cores (for example one large
+    Parquet row group), its rows are first spread round-robin over the cores;
+    a table already split into at least that many partitions is left as is.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_partitions(df) if name in ("trips", "points") else df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin repartition to the default parallelism when the scan is narrower."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 # ---------------------------------------------------------------------------
@@ -115,7 +131,7 @@ def decode_points(df: DataFrame, text_col: str = "point") -> DataFrame:
     """
     x, y = point_xy(F.col(text_col))
     out = df.withColumn("x", x).withColumn("y", y)
-    return out.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return keep_where(out, finite(F.col("x")) & finite(F.col("y")))
 
 
 def read_points(points: DataFrame) -> DataFrame:
@@ -130,7 +146,9 @@ def bad_point_rows(points: DataFrame) -> DataFrame:
     with :func:`read_points` this covers every input row exactly once.
     """
     x, y = point_xy(F.col("point"))
-    return points.where(x.isNull() | y.isNull()).select(
+    decoded = points.select("point_id", "point", F.coalesce(finite(x) & finite(y), F.lit(False)).alias("ok"))
+    bad = keep_where(decoded, ~F.col("ok"))
+    return bad.select(
         "point_id",
         "point",
         F.when(F.col("point").isNull(), F.lit("missing")).otherwise(F.lit("malformed")).alias("reason"),
@@ -154,9 +172,12 @@ def decode_rectangles(df: DataFrame, text_col: str = "rectangle") -> DataFrame:
     """
     x1, y1, x2, y2 = rectangle_corners(F.col(text_col))
     out = df.withColumns({"x1": x1, "y1": y1, "x2": x2, "y2": y2})
-    return out.where(
-        F.col("x1").isNotNull() & F.col("y1").isNotNull() & F.col("x2").isNotNull() & F.col("y2").isNotNull()
-    )
+    return keep_where(out, valid_rectangle())
+
+
+def valid_rectangle() -> Column:
+    """All four decoded corners x1, y1, x2, y2 are finite."""
+    return finite(F.col("x1")) & finite(F.col("y1")) & finite(F.col("x2")) & finite(F.col("y2"))
 
 
 def read_rectangles(areas: DataFrame) -> DataFrame:
@@ -197,29 +218,28 @@ def with_pickup(trips: DataFrame) -> DataFrame:
     return trips.withColumns({"x": x, "y": y, "ts": parse_pickup_time(F.col("pickup_time"))})
 
 
-def valid_point(df: DataFrame) -> Column:
-    return df["x"].isNotNull() & df["y"].isNotNull()
+def valid_point() -> Column:
+    """Decoded x and y are both finite (FALSE, never NULL)."""
+    return F.coalesce(finite(F.col("x")) & finite(F.col("y")), F.lit(False))
 
 
 def pickup_points(trips: DataFrame) -> DataFrame:
     """Trips rows with a usable pickup point (time not needed), with ``x`` and ``y``."""
     x, y = pickup_xy(trips)
     out = trips.withColumns({"x": x, "y": y})
-    return out.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return keep_where(out, finite(F.col("x")) & finite(F.col("y")))
 
 
 def read_trips(trips: DataFrame) -> DataFrame:
     """Typed pickups: trip_id, ts, x, y for rows with a usable point and time."""
-    out = with_pickup(trips)
-    return out.where(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("ts").isNotNull()).select(
-        "trip_id", "ts", "x", "y"
-    )
+    out = with_pickup(trips).select("trip_id", "ts", "x", "y")
+    return keep_where(out, finite(F.col("x")) & finite(F.col("y")) & F.col("ts").isNotNull())
 
 
 def pickup_days(trips: DataFrame) -> DataFrame:
     """Rows with a usable pickup time, with their day of month and day of year."""
     ts = parse_pickup_time(F.col("pickup_time"))
-    out = trips.select("trip_id", ts.alias("ts")).where(F.col("ts").isNotNull())
+    out = keep_where(trips.select("trip_id", ts.alias("ts")), F.col("ts").isNotNull())
     return out.select(
         "trip_id",
         "ts",
@@ -231,7 +251,7 @@ def pickup_days(trips: DataFrame) -> DataFrame:
 def trip_outcome(df: DataFrame) -> Column:
     """Validation outcome of a row from :func:`with_pickup`: bad_point, bad_time or ok."""
     return (
-        F.when(F.col("x").isNull() | F.col("y").isNull(), F.lit("bad_point"))
+        F.when(~valid_point(), F.lit("bad_point"))
         .when(F.col("ts").isNull(), F.lit("bad_time"))
         .otherwise(F.lit("ok"))
     )

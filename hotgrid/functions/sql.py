@@ -36,12 +36,20 @@ def _number_sql(arg: str) -> str:
 
 def _coords_sql(arg: str) -> str:
     trimmed = f"regexp_replace({arg}, '(,)+$', '')"
-    parts = f"CASE WHEN {trimmed} = '' THEN CAST(array() AS ARRAY<STRING>) ELSE split({trimmed}, ',', -1) END"
+    parts = (
+        f"CASE WHEN {arg} = '' THEN array('') WHEN {trimmed} = '' THEN CAST(array() AS ARRAY<STRING>) "
+        f"ELSE split({trimmed}, ',', -1) END"
+    )
     return f"transform({parts}, f -> {_number_sql('f')})"
 
 
 def register_sql_functions(spark: SparkSession) -> None:
-    """Define ``ST_Contains`` and ``ST_Within`` as temporary SQL functions."""
+    """Define ``ST_Contains``, ``ST_Within`` and ``hotgrid_coords`` as temporary SQL functions.
+
+    ``hotgrid_coords(text)`` decodes coordinate text to ARRAY<DOUBLE> (NULL
+    elements where a field is not a finite number), which SQL joins use to
+    derive grid-tile keys in front of the spatial predicate.
+    """
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION hotgrid_coords(t STRING) RETURNS ARRAY<DOUBLE> RETURN "
         + _coords_sql("t")

@@ -66,7 +66,12 @@ def coordinate_array(text: Column, sep: str = ",") -> Column:
     elements they use.
     """
     trimmed = F.regexp_replace(text, "(" + _regex_literal(sep) + ")+$", "")
-    parts = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(fields(trimmed, sep))
+    # An empty text is one empty field; a text of separators only has no fields.
+    parts = (
+        F.when(text == "", F.array(F.lit("")))
+        .when(trimmed == "", F.array().cast("array<string>"))
+        .otherwise(fields(trimmed, sep))
+    )
     return F.transform(parts, lambda p: F.when(finite(parse_number(p)), parse_number(p)))
 
 

@@ -161,7 +161,8 @@ def bad_point_rows(points: DataFrame) -> DataFrame:
 
 def rectangle_corners(text: Column) -> tuple[Column, Column, Column, Column]:
     """Decoded (x1, y1, x2, y2) in the order written; NULLs when text is invalid."""
-    return tuple(coordinate(text, i) for i in range(4))  # type: ignore[return-value]
+    x1, y1, x2, y2 = (coordinate(text, i) for i in range(4))
+    return x1, y1, x2, y2
 
 
 def decode_rectangles(df: DataFrame, text_col: str = "rectangle") -> DataFrame:

@@ -97,7 +97,7 @@ def cell_pair_weights(k: int, samples: int = 400) -> list[tuple[int, int, float]
     return out
 
 
-def estimate_pair_count(points: DataFrame, d: float, k: int = 8) -> DataFrame:
+def estimate_pair_count(points: DataFrame, d: float, k: int = 4) -> DataFrame:
     """One-row frame ``pairs`` (DOUBLE): estimated ordered row pairs within ``d``.
 
     Pairs of rows in the same cell or in cells wholly within ``d`` of each other

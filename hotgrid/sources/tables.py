@@ -225,9 +225,12 @@ def valid_point() -> Column:
 
 
 def pickup_points(trips: DataFrame) -> DataFrame:
-    """Trips rows with a usable pickup point (time not needed), with ``x`` and ``y``."""
+    """trip_id, x, y of trips rows with a usable pickup point (time not needed).
+
+    Only the needed columns are decoded and carried, so the scan reads two.
+    """
     x, y = pickup_xy(trips)
-    out = trips.withColumns({"x": x, "y": y})
+    out = trips.select("trip_id", x.alias("x"), y.alias("y"))
     return keep_where(out, finite(F.col("x")) & finite(F.col("y")))
 
 

@@ -6,8 +6,8 @@ pointer jumping: every cell repeatedly takes the smallest label among itself
 and its linked cells, then the label of its label. Labels are cell keys that
 sort like (x, y, z), so at the fixed point each region is labelled by its
 smallest member. Each round is a pair of joins and an aggregation on cell
-rows; labels are checkpointed to the shared checkpoint folder every round so
-the lineage stays short and a lost executor recomputes one round only.
+rows; labels are checkpointed to the shared checkpoint folder every two rounds so
+the lineage stays short and a lost executor recomputes two rounds at most.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from hotgrid.session import cut_lineage
 _SHIFT = 1 << 20
 _BITS = 21
 MAX_ROUNDS = 64
+# Propagation rounds between checkpoints (each checkpoint also tests for convergence).
+STEPS_PER_CHECKPOINT = 2
 
 
 def cell_key(x: Column, y: Column, z: Column) -> Column:
@@ -55,6 +57,19 @@ def cell_links(cells: DataFrame) -> DataFrame:
     return shifted.join(keys, "u", "inner").select("v", "u")
 
 
+def _propagate_and_jump(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """One round: take the smallest label among linked cells, then the label of that label."""
+    incoming = links.join(labels.select(F.col("v").alias("u"), F.col("l").alias("lu")), "u").groupBy("v").agg(
+        F.min("lu").alias("lmin")
+    )
+    spread = labels.join(incoming, "v", "left").select(
+        "v", F.least(F.col("l"), F.coalesce(F.col("lmin"), F.col("l"))).alias("l")
+    )
+    return spread.alias("a").join(spread.alias("b"), F.col("a.l") == F.col("b.v"), "inner").select(
+        F.col("a.v").alias("v"), F.least(F.col("a.l"), F.col("b.l")).alias("l")
+    )
+
+
 def connected_regions(cells: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label each cell with its region's smallest member and the region's size.
 
@@ -64,15 +79,9 @@ def connected_regions(cells: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
     links = cut_lineage(cell_links(cells))
     labels = cut_lineage(cells.select(cell_key(F.col("x"), F.col("y"), F.col("z")).alias("v")).withColumn("l", F.col("v")))
     for _ in range(max_rounds):
-        incoming = links.join(labels.select(F.col("v").alias("u"), F.col("l").alias("lu")), "u").groupBy("v").agg(
-            F.min("lu").alias("lmin")
-        )
-        spread = labels.join(incoming, "v", "left").select(
-            "v", F.least(F.col("l"), F.coalesce(F.col("lmin"), F.col("l"))).alias("l")
-        )
-        jumped = spread.alias("a").join(spread.alias("b"), F.col("a.l") == F.col("b.v"), "inner").select(
-            F.col("a.v").alias("v"), F.least(F.col("a.l"), F.col("b.l")).alias("l")
-        )
+        jumped = labels
+        for _ in range(STEPS_PER_CHECKPOINT):
+            jumped = _propagate_and_jump(jumped, links)
         jumped = cut_lineage(jumped)
         changed = jumped.join(labels.withColumnRenamed("l", "old"), "v").where(F.col("l") != F.col("old")).limit(1).count()
         labels = jumped

@@ -20,7 +20,7 @@ from hotgrid.sources.tables import load_table, read_trips
 HOT_K = 50
 # Gi* at or above the two-sided 5% normal critical value marks a significant hot cell.
 HOT_THRESHOLD = 1.96
-# Grids tables larger than this are not broadcast to every pickup.
+# Grid definitions are plan parameters; a grids table larger than this is refused.
 GRID_BROADCAST_LIMIT = 10_000
 
 
@@ -115,22 +115,25 @@ def hot_cells_day_of_year(spark: SparkSession, tables_dir: str, k: int = HOT_K)
 def hot_cells_per_grid(spark: SparkSession, tables_dir: str, k: int = HOT_K) -> DataFrame:
     """The k hottest cells of every grid in the grids table, scored in one plan.
 
-    Each pickup is paired with every grid (a broadcast of the size-checked
-    grids table), binned with that grid's step and time axis and clipped to its
-    bounds; then counts, moments and scores are computed per grid_id.
+    The grids table is a small parameter table (its size is checked): its rows
+    become a literal array that every pickup is exploded over, so each pickup is
+    binned with each grid's step and time axis and clipped to its bounds inside
+    the scan stage, and only per-(grid, cell) partial counts are shuffled.
+    Moments, neighbourhood sums and scores are then computed per grid_id.
     """
     grids = C.grid_table_bounds(load_table(spark, tables_dir, "grids"))
-    n_grids = grids.count()
-    if n_grids > GRID_BROADCAST_LIMIT:
-        raise ValueError(f"{n_grids} grids exceed the broadcast limit of {GRID_BROADCAST_LIMIT}")
-    p = pickups(spark, tables_dir)
-    paired = p.join(F.broadcast(grids), how="cross")
-    binned = paired.select(
-        "grid_id",
-        C.cell_index(F.col("x"), F.col("step")).alias("x"),
-        C.cell_index(F.col("y"), F.col("step")).alias("y"),
-        C.day_index(F.col("ts"), F.col("time_axis")).alias("z"),
-        *(F.col(c) for c in ("x_lo", "x_hi", "y_lo", "y_hi", "z_lo", "z_hi")),
+    rows = grids.limit(GRID_BROADCAST_LIMIT + 1).collect()
+    if len(rows) > GRID_BROADCAST_LIMIT:
+        raise ValueError(f"more than {GRID_BROADCAST_LIMIT} grid definitions")
+    fields = ["grid_id", "step", "time_axis", "x_lo", "x_hi", "y_lo", "y_hi", "z_lo", "z_hi"]
+    literal = F.array(*[F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in rows])
+    p = pickups(spark, tables_dir).select("ts", "x", "y", F.explode(literal).alias("grid"))
+    binned = p.select(
+        F.col("grid.grid_id").alias("grid_id"),
+        C.cell_index(F.col("x"), F.col("grid.step")).alias("x"),
+        C.cell_index(F.col("y"), F.col("grid.step")).alias("y"),
+        C.day_index(F.col("ts"), F.col("grid.time_axis")).alias("z"),
+        *(F.col("grid." + c).alias(c) for c in ("x_lo", "x_hi", "y_lo", "y_hi", "z_lo", "z_hi")),
     )
     clipped = binned.where(C.inside_grid(C.column_bounds()))
     counts = C.cell_counts(clipped, ["grid_id"])

@@ -154,3 +154,22 @@ def test_estimate_close_to_exact(spark, small_tables):
     exact = pair_count(pts, pts, 0.05).first()["count"]
     estimate = points.approx_distance_join_count(spark, small_tables).first()["pairs"]
     assert abs(estimate - exact) / exact < 0.05
+
+
+def test_per_grid_and_per_month_agree_with_single_grid(spark, small_tables):
+    def cells_of(df):
+        return sorted((r["rank"], r["x"], r["y"], r["z"], round(r["g"], 9)) for r in df.collect())
+
+    per_grid = cells.hot_cells_per_grid(spark, small_tables)
+    assert cells_of(per_grid.where("grid_id = 1")) == cells_of(cells.hot_cells_with_scores(spark, small_tables))
+    assert cells_of(per_grid.where("grid_id = 5")) == cells_of(cells.hot_cells_day_of_year(spark, small_tables))
+    months = cells.hot_cells_per_month(spark, small_tables)
+    assert months.groupBy("month").count().where("count > 50").count() == 0
+
+
+def test_ranked_cells_prefix_is_top(spark, small_tables):
+    ranked = cells.ranked_cells(spark, small_tables)
+    assert ranked.count() == cells.gi_star(spark, small_tables).count()
+    top = {(r["rank"], r["x"], r["y"], r["z"]) for r in cells.hot_cells_with_scores(spark, small_tables).collect()}
+    head = {(r["rank"], r["x"], r["y"], r["z"]) for r in ranked.where("rank <= 50").collect()}
+    assert top == head

@@ -33,6 +33,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hotgrid.session import cut_lineage
+
 CELL = ["x", "y", "z"]
 OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
@@ -304,6 +306,9 @@ def gi_star(
     :class:`Grid` or a per-key bounds table (see :func:`grid_table_bounds`).
     """
     keys = keys or []
+    # The counts feed both the moments and the neighbourhood sums; checkpointing
+    # them (at most one row per grid cell) keeps the trips from being scanned twice.
+    counts = cut_lineage(counts)
     moments = grid_moments(counts, grid, keys)
     sums = neighborhood_sums(counts, keys)
     if weights == "grid":
@@ -339,6 +344,7 @@ def gi_star_all_cells(counts: DataFrame, grid: Grid = NYC) -> DataFrame:
     """Standard Gi* for every cell of the grid, empty cells included (x, y, z, n, g)."""
     spark = counts.sparkSession
     b = grid.bounds()
+    counts = cut_lineage(counts)
     moments = grid_moments(counts, grid)
     cells = all_cells(grid, spark)
     t = block_sums(counts, b)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.operators.joins import distance_join, prefixed
+from hotgrid.session import cut_lineage
 
 
 def locations(points: DataFrame) -> DataFrame:
@@ -34,8 +35,13 @@ def pair_counts(left: DataFrame, right: DataFrame, radii: list[float]) -> DataFr
 
     ``left`` and ``right`` carry x, y; both may be the same table.
     """
-    a = prefixed(locations(left), "a_")
-    b = prefixed(locations(right), "b_")
+    if left is right:
+        # A self-join reads its (small, aggregated) locations once.
+        locs = cut_lineage(locations(left))
+        a, b = prefixed(locs, "a_"), prefixed(locs, "b_")
+    else:
+        a = prefixed(locations(left), "a_")
+        b = prefixed(locations(right), "b_")
     joined = distance_join(
         a, b, radii, left_coords=("a_x", "a_y"), right_coords=("b_x", "b_y"), distance_col=None, radius_col="d"
     )
@@ -55,7 +61,7 @@ def neighbor_counts(points: DataFrame, d: float, key: str = "point_id") -> DataF
     Rows sharing a key are copies at the same location, so the count is taken
     per location and joined back to the keys.
     """
-    locs = locations(points)
+    locs = cut_lineage(locations(points))
     a = prefixed(locs.select("x", "y"), "a_")
     b = prefixed(locs, "b_")
     joined = distance_join(a, b, d, left_coords=("a_x", "a_y"), right_coords=("b_x", "b_y"), distance_col=None)

@@ -49,7 +49,7 @@ def range_query(
 
 
 def euclidean(dx: Column, dy: Column) -> Column:
-    """sqrt(dx^2 + dy^2) in double precision, as the reference distance is defined."""
+    """sqrt(dx^2 + dy^2) in double precision: the distance every range and distance job compares."""
     return F.sqrt(dx * dx + dy * dy)
 
 

@@ -11,6 +11,7 @@ from hotgrid.sources.tables import bad_point_rows, decode_rectangles, read_point
 
 
 def test_numbers_accept_decimals_only(spark):
+    # Made up for the test, malformed texts included on purpose.
     texts = ["1.5", " -2 ", "+3.", ".5", "1e2", "1d", "NaN", "inf", "", "x", "1e400", "1,2"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r["t"]: r["v"] for r in df.select("t", parse_number(F.col("t")).alias("v")).collect()}
@@ -22,6 +23,7 @@ def test_numbers_accept_decimals_only(spark):
 
 
 def test_points_valid_and_rejected_cover_every_row(spark):
+    # Made up for the test, malformed texts included on purpose.
     rows = [
         (1, "-73.98,40.75"),
         (2, " -73.98 , 40.75 "),
@@ -72,6 +74,7 @@ def test_pickup_time_rules(spark):
 
 
 def test_trip_points_strip_parentheses(spark):
+    # Made up for the test, malformed texts included on purpose.
     rows = [
         (1, "2011-01-05 10:00:00", "(-73.978513,40.757214)"),
         (2, "2011-01-05 10:00:00", " (-73.978513, 40.757214) "),

@@ -38,10 +38,13 @@ def pair_counts(left: DataFrame, right: DataFrame, radii: list[float]) -> DataFr
     if left is right:
         # A self-join reads its (small, aggregated) locations once.
         locs = cut_lineage(locations(left))
-        a, b = prefixed(locs, "a_"), prefixed(locs, "b_")
-    else:
-        a = prefixed(locations(left), "a_")
-        b = prefixed(locations(right), "b_")
+        return location_pair_counts(locs, locs, radii)
+    return location_pair_counts(locations(left), locations(right), radii)
+
+
+def location_pair_counts(left: DataFrame, right: DataFrame, radii: list[float]) -> DataFrame:
+    """As :func:`pair_counts`, for locations already reduced to (x, y, m)."""
+    a, b = prefixed(left, "a_"), prefixed(right, "b_")
     joined = distance_join(
         a, b, radii, left_coords=("a_x", "a_y"), right_coords=("b_x", "b_y"), distance_col=None, radius_col="d"
     )

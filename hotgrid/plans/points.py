@@ -132,12 +132,18 @@ def range_query_report(
 
 def range_join_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row ``count`` of (area row, point row) pairs with ordered-corner containment."""
-    areas = read_rectangles(spark, tables_dir)
+    locs = read_points(spark, tables_dir).groupBy("x", "y").agg(F.count(F.lit(1)).alias("m"))
+    return containment_count(read_rectangles(spark, tables_dir), locs)
+
+
+def containment_count(areas: DataFrame, locs: DataFrame) -> DataFrame:
+    """One-row ``count``: sum over (area row, location) matches of the location's multiplicity m.
+
+    Areas are reduced to distinct corner sets with their number of lines first.
+    """
     shapes = areas.groupBy("x1", "y1", "x2", "y2").agg(F.count(F.lit(1)).alias("lines"))
-    locs = read_points(spark, tables_dir).groupBy(F.col("x").alias("px"), F.col("y").alias("py")).agg(
-        F.count(F.lit(1)).alias("m")
-    )
-    pairs = join_by_rectangle(shapes, locs, corners="ordered", point_cols=("px", "py"))
+    pts = locs.select(F.col("x").alias("px"), F.col("y").alias("py"), "m")
+    pairs = join_by_rectangle(shapes, pts, corners="ordered", point_cols=("px", "py"))
     total = pairs.agg(F.sum(F.col("lines") * F.col("m")).alias("count"))
     return total.select(F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from hotgrid.functions.text import coordinate, finite, parse_number
 from hotgrid.operators.filters import euclidean
 from hotgrid.operators.joins import range_join
-from hotgrid.operators.proximity import pair_counts
-from hotgrid.plans.points import range_join_count
+from hotgrid.operators.proximity import location_pair_counts
+from hotgrid.plans.points import containment_count
+from hotgrid.session import cut_lineage
 from hotgrid.sources.sinks import output_root, write_parquet
-from hotgrid.sources.tables import load_table, read_points
+from hotgrid.sources.tables import load_table, read_points, read_rectangles
 
 TASKS = ("rangequery", "distancequery", "rangejoinquery", "distancejoinquery")
 # Distinct distance-join radii are gathered as plan parameters; more than this is refused.
@@ -85,11 +86,14 @@ def run_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     out_dir = out_dir or output_root(spark) + "/run_requests"
     parsed = parse_requests(load_table(spark, tables_dir, "requests"))
     pts = read_points(load_table(spark, tables_dir, "points"))
-    locs = pts.groupBy(F.col("x").alias("px"), F.col("y").alias("py")).agg(F.count(F.lit(1)).alias("m"))
+    # Every request kind counts over the same point locations: decode and reduce them once.
+    locs = cut_lineage(pts.groupBy("x", "y").agg(F.count(F.lit(1)).alias("m")))
+    probe_locs = locs.select(F.col("x").alias("px"), F.col("y").alias("py"), "m")
 
-    single = _matches(_probes(parsed), locs).groupBy("request_id").agg(F.sum("m").alias("single_count"))
+    single = _matches(_probes(parsed), probe_locs).groupBy("request_id").agg(F.sum("m").alias("single_count"))
 
-    join_total = range_join_count(spark, tables_dir).select(F.col("count").alias("range_join_count"))
+    areas = read_rectangles(load_table(spark, tables_dir, "areas"))
+    join_total = containment_count(areas, locs).select(F.col("count").alias("range_join_count"))
 
     radii_rows = (
         parsed.where((F.col("status") == "ok") & (F.col("kind") == "distancejoinquery")).select("d").distinct()
@@ -97,7 +101,7 @@ def run_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     radii = [r["d"] for r in radii_rows.limit(MAX_JOIN_RADII + 1).collect()]
     if len(radii) > MAX_JOIN_RADII:
         raise ValueError(f"more than {MAX_JOIN_RADII} distinct distance-join radii")
-    pair_table = pair_counts(pts, pts, radii).withColumnRenamed("pairs", "pair_count")
+    pair_table = location_pair_counts(locs, locs, radii).withColumnRenamed("pairs", "pair_count")
 
     result = (
         parsed.join(single, "request_id", "left")

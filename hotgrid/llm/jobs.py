@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm import decontamination, fingerprints, mixing, sharding
+from hotgrid.llm import decontamination, fingerprints, mixing, near_copies, sharding
 from hotgrid.session import cut_lineage
 
 
@@ -55,3 +55,9 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
         decontamination.is_contaminated().alias("contaminated"),
     )
+
+
+def link_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of near copies that each document belongs to, named by its smallest doc_id."""
+    grouped = near_copies.group_near_copies(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return grouped.select("doc_id", "n_shingles", "component_id")

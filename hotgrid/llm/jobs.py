@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm import decontamination, fingerprints, mixing, near_copies, sharding
+from hotgrid.llm import decontamination, fingerprints, language, mixing, near_copies, sharding, toxicity
 from hotgrid.session import cut_lineage
 
 
@@ -61,3 +61,21 @@ def link_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of near copies that each document belongs to, named by its smallest doc_id."""
     grouped = near_copies.group_near_copies(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model trained on three quarters of the labelled ones."""
+    held_out = fold(4) == 2
+    docs = read_table(spark, tables_dir, "documents")
+    model = language.train(docs.where(~held_out).select("text", "lang"))
+    found = language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model, keep=["doc_id", "held_out"])
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likelihood that each document is toxic, by a model trained on four fifths of the labelled ones."""
+    held_out = fold(5) == 0
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labels = read_table(spark, tables_dir, "labels").where(fold(5) != 0).select("doc_id", "toxic")
+    scored = toxicity.train(docs.where("not held_out"), labels).score(docs, keep=["doc_id", "held_out"])
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

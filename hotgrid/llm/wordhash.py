@@ -38,8 +38,21 @@ def _power_table(base: int, length: int) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 0x20
+#: Every byte, with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
+
+
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which the hash of any span of the bytes follows."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of byte spans; equal bytes have equal hashes wherever they stand."""
+    return mix((sums[end] - sums[start]) * _power_table(_INVERSE, len(sums))[start])
 
 
 class Words:
@@ -50,7 +63,7 @@ class Words:
         offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
         low, high = int(offsets[0]), int(offsets[-1])
         data = np.frombuffer(texts.buffers()[2], np.uint8)[low:high] if high > low else np.zeros(0, np.uint8)
-        self.offsets = offsets - low
+        self.data, self.offsets = data, offsets - low
         is_word = np.ones(256, bool)
         is_word[list(separators)] = False
         inside = np.zeros(len(data) + 1, bool)
@@ -65,9 +78,7 @@ class Words:
             turns = np.sort(np.concatenate([turns, cuts, cuts]))
         self.start, self.end = turns[0::2], turns[1::2]
         self.first = np.searchsorted(self.start, self.offsets)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[_LOWER[data]] * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
-        self.hash = mix((sums[self.end] - sums[self.start]) * _power_table(_INVERSE, len(data) + 1)[self.start])
+        self.hash = span_hashes(byte_sums(LOWER[data]), self.start, self.end)
 
     def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all `length`-word windows, by first word, and the text each lies in (-1: it crosses texts)."""

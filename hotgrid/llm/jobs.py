@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm import decontamination, fingerprints, language, mixing, near_copies, sharding, toxicity
+from hotgrid.llm import (
+    decontamination,
+    fingerprints,
+    language,
+    language_model,
+    mixing,
+    near_copies,
+    personal_data,
+    secrets,
+    sharding,
+    toxicity,
+)
 from hotgrid.session import cut_lineage
 
 
@@ -79,3 +90,33 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(fold(5) != 0).select("doc_id", "toxic")
     scored = toxicity.train(docs.where("not held_out"), labels).score(docs, keep=["doc_id", "held_out"])
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _written(spans: Column) -> Column:
+    """Spans as kind:start:end, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in each document, counted by form, and where they stand."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    count = {f"n_{k}": F.size(F.filter("secrets", lambda s: s["kind"] == k)).cast("bigint") for k in ("assign", "access", "hex")}
+    base = F.filter("secrets", lambda s: s["kind"] != "novel")
+    return found.select("doc_id", *(c.alias(n) for n, c in count.items()), F.sha2(_written(base), 256).alias("base_sha256"), _written(F.col("secrets")).alias("spans"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in each document, counted by form, and where it stands."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    named = {kind: F.transform(kind, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))) for kind in personal_data.HINTS}
+    count = [F.size(kind).cast("bigint").alias(f"n_{kind}") for kind in personal_data.FORMS]
+    base = F.concat(*(named[kind] for kind in personal_data.FORMS))
+    return found.select("doc_id", *count, F.sha2(_written(base), 256).alias("base_sha256"), _written(F.concat(base, named["other"])).alias("spans"))
+
+
+def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of each document, by a language model trained on four fifths of them."""
+    held_out = fold(5) == 1
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = language_model.train(docs.where("not held_out").select("text"))
+    return language_model.score(docs, model, keep=["doc_id", "held_out"])

@@ -23,9 +23,9 @@ def components(links: DataFrame) -> DataFrame:
     Neighbours are tied to ever smaller nodes until every component is a star around its smallest one.
     The number of steps grows with the logarithm of the longest path, and none holds a whole component in one task.
     """
-    state, before = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()), None
+    state = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     while True:
-        now = tuple(state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == before or not now[0]:
+        ends = state.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(state.select("b", F.lit(0), F.lit(1)))
+        if ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty():
             return state.select(F.col("a").alias("node"), F.col("b").alias("root")).union(state.select("b", "b").distinct())
-        before, state = now, cut_lineage(_to_smallest(_to_smallest(state, True), False))
+        state = cut_lineage(_to_smallest(_to_smallest(state, True), False))

@@ -87,9 +87,14 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _pairs(nodes: np.ndarray, found: list[tuple[int, int]]) -> pa.RecordBatch:
-    at = np.array(found, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(nodes[at[:, 0]]), pa.array(nodes[at[:, 1]])], names=["a", "b"])
+def _stars(nodes: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+    """Links from the texts of each group to its smallest one."""
+    order = np.lexsort([nodes, groups])
+    nodes, groups = nodes[order], groups[order]
+    first = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+    lowest = np.repeat(nodes[first], np.diff(np.append(first, len(nodes))))
+    linked = nodes != lowest
+    return pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(lowest[linked])], names=["a", "b"])
 
 
 def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,9 +107,8 @@ def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if high - low > 1:
                 signatures = [np.frombuffer(raw[i], np.uint64) for i in order[low:high]]
                 words = min(map(len, signatures))
-                found = link_sets(sizes[low:high], np.stack([fold(s, words) for s in signatures]), np.arange(high - low), percent=PERCENT)
-                if found:
-                    yield _pairs(nodes[low:high], found)
+                groups = link_sets(sizes[low:high], np.stack([fold(s, words) for s in signatures]), np.arange(high - low), percent=PERCENT)
+                yield _stars(nodes[low:high], groups)
 
 
 def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,9 +129,7 @@ def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     shared = len(np.intersect1d(a, b, assume_unique=True))
                     return (100 + PERCENT) * shared >= PERCENT * (len(a) + len(b))
 
-                found = link_sets(sizes[run], np.stack([bitmap(sets[i], width) for i in run]), groups[run], similar, PERCENT)
-                if found:
-                    yield _pairs(nodes[run], found)
+                yield _stars(nodes[run], link_sets(sizes[run], np.stack([bitmap(sets[i], width) for i in run]), groups[run], similar, PERCENT))
 
 
 def _join_blocks(rows: DataFrame, block: str, join) -> DataFrame:

@@ -54,12 +54,12 @@ class SignatureTree:
 
 def link_sets(
     sizes: np.ndarray, signatures: np.ndarray, groups: np.ndarray, verify: Callable[[int, int], bool] | None = None, percent: int = 80
-) -> list[tuple[int, int]]:
-    """Pairs that join sets (in order of size) into groups of similar ones, as few as will do.
+) -> np.ndarray:
+    """The group of each set (in order of size) when similar ones are joined.
 
-    `groups` numbers the groups known before. Without `verify`, the signatures alone decide, which may join too much.
+    `groups` numbers the groups known before; joined ones take the number of one of them. Without `verify`, the signatures alone decide, which may join too much.
     """
-    tree, groups, found = SignatureTree(sizes, signatures), groups.copy(), []
+    tree, groups = SignatureTree(sizes, signatures), groups.copy()
     todo = [(len(tree.levels) - 1, 0, 0)]
     while todo:
         level, a, b = todo.pop()
@@ -78,9 +78,8 @@ def link_sets(
             continue
         for i, j in pairs.tolist():
             if groups[i] != groups[j] and (verify is None or verify(i, j)):
-                found.append((i, j))
                 groups[groups == groups[j]] = groups[i]
-    return found
+    return groups
 
 
 def size_runs(sizes: np.ndarray, percent: int = 80) -> list[tuple[int, int]]:

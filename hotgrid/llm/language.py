@@ -150,11 +150,12 @@ class Model:
 def train(labelled: DataFrame, vocabulary: str | None = None, sample: int = SAMPLE) -> Model:
     """Fit a model to rows (text, lang); null languages and texts are left out.
 
-    Words are counted over about `sample` documents of each language, chosen by a hash.
+    Words are counted over about `sample` documents of each language, chosen by a hash. The sampling rates, one number
+    for each language, go to all tasks, so that no text is moved.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text")
     rates = rows.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("rate"))
-    chosen = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)).join(rates, "lang").where("draw < rate")
+    chosen = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)).join(F.broadcast(rates), "lang").where("draw < rate")
     words = chosen.select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
     counts = words.groupBy("lang", F.lower("word").alias("word")).count().toArrow().combine_chunks()
     pieces = Pieces(read_pieces(vocabulary))

@@ -35,6 +35,8 @@ TILE_LIMIT = 1e15
 # Rectangles are levelled so that each spans at most about this many tiles per axis.
 TILES_PER_AXIS = 14
 LEVEL_FACTOR = 16.0
+# Largest base tile, so that tile sizes stay finite.
+LARGEST_TILE = 1e300
 # Smallest tile edge used by distance joins (covers a radius of zero).
 MIN_DISTANCE_TILE = 1e-6
 
@@ -46,24 +48,25 @@ def tile_index(value: Column, size: Column | float) -> Column:
     return F.floor(F.least(F.greatest(q, F.lit(-TILE_LIMIT)), F.lit(TILE_LIMIT)))
 
 
-def _level_of(side: float, tile: float) -> int:
-    if side <= 0:
-        return 0
-    return max(0, math.ceil(math.log(side / (tile * TILES_PER_AXIS), LEVEL_FACTOR)))
+def _half_side() -> Column:
+    """Half the longer side of a rectangle; unlike the whole side it is finite for any corners."""
+    return F.greatest(F.col("_hg_xmax") / 2 - F.col("_hg_xmin") / 2, F.col("_hg_ymax") / 2 - F.col("_hg_ymin") / 2)
 
 
-def choose_rectangle_tiling(rects: DataFrame, x_min="_hg_xmin", y_min="_hg_ymin", x_max="_hg_xmax", y_max="_hg_ymax"):
-    """(tile size, highest level) for a set of rectangles, from one aggregate.
+def _level(tile: float) -> Column:
+    wanted = F.ceil(F.log(LEVEL_FACTOR, _half_side() / F.lit(tile * TILES_PER_AXIS / 2)))
+    return F.greatest(F.lit(0), F.coalesce(wanted, F.lit(0))).cast("int")
 
-    The base tile is the approximate median rectangle side, which balances the
-    number of tiles per rectangle against the number of points per tile.
+
+def choose_tile(rects: DataFrame) -> float:
+    """Base tile edge for a set of rectangles with bounds, from one aggregate.
+
+    It is the approximate median rectangle side, which balances the number of
+    tiles per rectangle against the number of points per tile.
     """
-    side = F.greatest(F.col(x_max) - F.col(x_min), F.col(y_max) - F.col(y_min))
-    row = rects.agg(F.percentile_approx(side, 0.5, 1000).alias("median"), F.max(side).alias("largest")).first()
-    median = row["median"] if row and row["median"] else 0.0
-    largest = row["largest"] if row and row["largest"] else 0.0
-    tile = median if median > 0 else (largest if largest > 0 else 1.0)
-    return float(tile), _level_of(float(largest), float(tile))
+    row = rects.agg(F.percentile_approx(_half_side(), 0.5, 1000).alias("median"), F.max(_half_side()).alias("largest")).first()
+    half = row["median"] or row["largest"] or 0.5
+    return min(2.0 * half, LARGEST_TILE)
 
 
 def _rectangle_bounds(rects: DataFrame, rect_cols: Sequence[str], corners: str) -> DataFrame:
@@ -97,7 +100,6 @@ def range_join(
     rect_cols: Sequence[str] = ("x1", "y1", "x2", "y2"),
     point_cols: Sequence[str] = ("x", "y"),
     tile: float | None = None,
-    max_level: int | None = None,
 ) -> DataFrame:
     """Every (rectangle row, point row) pair with the point inside the rectangle.
 
@@ -108,18 +110,10 @@ def range_join(
     so their names must not clash.
     """
     r = _rectangle_bounds(rects, rect_cols, corners)
-    if tile is None or max_level is None:
-        chosen_tile, chosen_level = choose_rectangle_tiling(r)
-        tile = chosen_tile if tile is None else tile
-        max_level = chosen_level if max_level is None else max_level
-    tile = float(tile)
-
-    side = F.greatest(F.col("_hg_xmax") - F.col("_hg_xmin"), F.col("_hg_ymax") - F.col("_hg_ymin"))
-    level = F.least(
-        F.greatest(F.lit(0), F.ceil(F.log(LEVEL_FACTOR, side / F.lit(tile * TILES_PER_AXIS)))),
-        F.lit(max_level),
-    ).cast("int")
-    r = r.withColumn("_hg_level", F.coalesce(level, F.lit(0)))
+    tile = float(tile or choose_tile(r))
+    r = r.withColumn("_hg_level", _level(tile))
+    # Points are copied only to levels that hold rectangles; there are a few hundred at most.
+    levels = sorted(row[0] for row in r.select("_hg_level").distinct().collect()) or [0]
     size = _level_size(tile, F.col("_hg_level"))
     r = r.withColumn(
         "_hg_tx",
@@ -131,8 +125,7 @@ def range_join(
 
     px, py = (F.col(c) for c in point_cols)
     p = points.where(finite(px) & finite(py))
-    levels = F.explode(F.sequence(F.lit(0), F.lit(max_level))) if max_level > 0 else F.lit(0)
-    p = p.withColumn("_hg_plevel", levels)
+    p = p.withColumn("_hg_plevel", F.explode(F.array(*map(F.lit, levels))) if len(levels) > 1 else F.lit(levels[0]))
     psize = _level_size(tile, F.col("_hg_plevel"))
     p = p.withColumns({"_hg_px": tile_index(px, psize), "_hg_py": tile_index(py, psize)})
 
@@ -154,9 +147,9 @@ def distance_tile(d: float) -> float:
 
 
 def _search_pad(x: Column, d: Column) -> Column:
-    # Pads the search box by far more than the rounding error of x +- d and of the
-    # distance itself, so a pair that passes the exact test always shares a tile.
-    return d * F.lit(1.0 + 1e-9) + F.lit(1e-9) * (F.abs(x) + F.lit(1.0))
+    # Pads the search box by a few rounding units of x and of the distance, so a pair that
+    # passes the exact test always shares a tile, however large its coordinates.
+    return d * F.lit(1.0 + 1e-9) + F.lit(1e-15) * F.abs(x)
 
 
 def distance_join(

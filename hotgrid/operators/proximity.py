@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.operators.joins import distance_join, prefixed
+from hotgrid.operators.joins import distance_join, prefixed, tile_index
 from hotgrid.session import cut_lineage
 
 
@@ -117,7 +117,7 @@ def estimate_pair_count(points: DataFrame, d: float, k: int = 4) -> DataFrame:
         return points.sparkSession.range(1).select(F.lit(0.0).alias("pairs"))
     size = d / k if d > 0 else 1e-9
     cells = points.groupBy(
-        F.floor(F.col("x") / F.lit(size)).alias("cx"), F.floor(F.col("y") / F.lit(size)).alias("cy")
+        tile_index(F.col("x"), size).alias("cx"), tile_index(F.col("y"), size).alias("cy")
     ).agg(F.count(F.lit(1)).alias("m"))
     if d == 0:
         exact = points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("m"))

@@ -23,7 +23,6 @@ from hotgrid.session import cut_lineage
 # orders cells exactly as (x, y, z) ascending.
 _SHIFT = 1 << 20
 _BITS = 21
-MAX_ROUNDS = 64
 # Propagation rounds between checkpoints (each checkpoint also tests for convergence).
 STEPS_PER_CHECKPOINT = 2
 
@@ -70,7 +69,7 @@ def _propagate_and_jump(labels: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def connected_regions(cells: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_regions(cells: DataFrame) -> DataFrame:
     """Label each cell with its region's smallest member and the region's size.
 
     ``cells`` holds distinct (x, y, z). Returns x, y, z, region_x, region_y,
@@ -78,17 +77,14 @@ def connected_regions(cells: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
     """
     links = cut_lineage(cell_links(cells))
     labels = cut_lineage(cells.select(cell_key(F.col("x"), F.col("y"), F.col("z")).alias("v")).withColumn("l", F.col("v")))
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         jumped = labels
         for _ in range(STEPS_PER_CHECKPOINT):
             jumped = _propagate_and_jump(jumped, links)
         jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("l", "old"), "v").where(F.col("l") != F.col("old")).limit(1).count()
+        changed = not jumped.join(labels.withColumnRenamed("l", "old"), "v").where(F.col("l") != F.col("old")).isEmpty()
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"regions did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("l").agg(F.count(F.lit(1)).alias("cells"))
     out = labels.join(sizes, "l")
     return out.select(

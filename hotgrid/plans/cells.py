@@ -8,7 +8,9 @@ every later step works on at most one row per grid cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.operators import cells as C
@@ -20,8 +22,8 @@ from hotgrid.sources.tables import load_table, read_trips
 HOT_K = 50
 # Gi* at or above the two-sided 5% normal critical value marks a significant hot cell.
 HOT_THRESHOLD = 1.96
-# Grid definitions are plan parameters; a grids table larger than this is refused.
-GRID_BROADCAST_LIMIT = 10_000
+# Grid definitions that pickups are binned for in one pass over the trips.
+GRIDS_PER_PASS = 500
 
 
 def pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,19 +117,27 @@ def hot_cells_day_of_year(spark: SparkSession, tables_dir: str, k: int = HOT_K)
 def hot_cells_per_grid(spark: SparkSession, tables_dir: str, k: int = HOT_K) -> DataFrame:
     """The k hottest cells of every grid in the grids table, scored in one plan.
 
-    The grids table is a small parameter table (its size is checked): its rows
-    become a literal array that every pickup is exploded over, so each pickup is
+    Grid definitions are parameters: each block of them becomes a literal array
+    that every pickup is exploded over, so each pickup is
     binned with each grid's step and time axis and clipped to its bounds inside
     the scan stage, and only per-(grid, cell) partial counts are shuffled.
     Moments, neighbourhood sums and scores are then computed per grid_id.
     """
     grids = C.grid_table_bounds(load_table(spark, tables_dir, "grids"))
-    rows = grids.limit(GRID_BROADCAST_LIMIT + 1).collect()
-    if len(rows) > GRID_BROADCAST_LIMIT:
-        raise ValueError(f"more than {GRID_BROADCAST_LIMIT} grid definitions")
+    rows = grids.collect()
+    blocks = [rows[i : i + GRIDS_PER_PASS] for i in range(0, max(len(rows), 1), GRIDS_PER_PASS)]
+    counts = reduce(DataFrame.union, (_counts_by_grid(pickups(spark, tables_dir), block) for block in blocks))
+    scored = C.gi_star(counts, grids, keys=["grid_id"])
+    ranked = top_k_per_group(scored.select("grid_id", "x", "y", "z", "g"), ["grid_id"], k, score_order())
+    return ranked.select("grid_id", "rank", "x", "y", "z", "g")
+
+
+def _counts_by_grid(trips: DataFrame, rows: list[Row]) -> DataFrame:
+    """Pickups per cell of each of these grids."""
     fields = ["grid_id", "step", "time_axis", "x_lo", "x_hi", "y_lo", "y_hi", "z_lo", "z_hi"]
-    literal = F.array(*[F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in rows])
-    p = pickups(spark, tables_dir).select("ts", "x", "y", F.explode(literal).alias("grid"))
+    kind = "array<struct<grid_id:bigint,step:double,time_axis:string,x_lo:bigint,x_hi:bigint,y_lo:bigint,y_hi:bigint,z_lo:bigint,z_hi:bigint>>"
+    literal = F.array(*[F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in rows]).cast(kind)
+    p = trips.select("ts", "x", "y", F.explode(literal).alias("grid"))
     binned = p.select(
         F.col("grid.grid_id").alias("grid_id"),
         C.cell_index(F.col("x"), F.col("grid.step")).alias("x"),
@@ -136,10 +146,7 @@ def hot_cells_per_grid(spark: SparkSession, tables_dir: str, k: int = HOT_K) ->
         *(F.col("grid." + c).alias(c) for c in ("x_lo", "x_hi", "y_lo", "y_hi", "z_lo", "z_hi")),
     )
     clipped = binned.where(C.inside_grid(C.column_bounds()))
-    counts = C.cell_counts(clipped, ["grid_id"])
-    scored = C.gi_star(counts, grids, keys=["grid_id"])
-    ranked = top_k_per_group(scored.select("grid_id", "x", "y", "z", "g"), ["grid_id"], k, score_order())
-    return ranked.select("grid_id", "rank", "x", "y", "z", "g")
+    return C.cell_counts(clipped, ["grid_id"])
 
 
 def hot_cells_per_month(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC, k: int = HOT_K) -> DataFrame:

@@ -23,7 +23,7 @@ from hotgrid.operators.joins import range_join as join_by_rectangle
 from hotgrid.operators.proximity import estimate_pair_count, neighbor_counts as count_neighbors, pair_count
 from hotgrid.sources.sinks import output_root, write_count_report
 from hotgrid.sources.tables import bad_point_rows as reject_points
-from hotgrid.sources.tables import load_table, pickup_points, read_points as decode_point_rows
+from hotgrid.sources.tables import load_table, pickup_points, point_locations, read_points as decode_point_rows
 from hotgrid.sources.tables import read_rectangles as decode_rectangle_rows
 
 DEFAULT_RECTANGLE = (-74.0, 40.7, -73.9, 40.8)
@@ -40,6 +40,11 @@ def read_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_point_rows(load_table(spark, tables_dir, "points"))
 
 
+def read_locations(spark: SparkSession, tables_dir: str, *keys: str) -> DataFrame:
+    """Keys, x and y of the valid point rows."""
+    return point_locations(load_table(spark, tables_dir, "points"), *keys)
+
+
 def read_rectangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Areas rows whose rectangle decodes: area_id, rectangle, code, x1, y1, x2, y2 as written."""
     return decode_rectangle_rows(load_table(spark, tables_dir, "areas"))
@@ -79,7 +84,7 @@ def range_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def area_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points inside each area (ordered corners), areas without points included with 0."""
     areas = read_rectangles(spark, tables_dir).select("area_id", "rectangle", "x1", "y1", "x2", "y2")
-    locs = read_points(spark, tables_dir).groupBy("x", "y").agg(F.count(F.lit(1)).alias("m"))
+    locs = read_locations(spark, tables_dir).groupBy("x", "y").agg(F.count(F.lit(1)).alias("m"))
     pairs = join_by_rectangle(areas.select("area_id", "x1", "y1", "x2", "y2"), locs, corners="ordered")
     counts = pairs.groupBy("area_id").agg(F.sum("m").alias("points"))
     return areas.join(counts, "area_id", "left").select(
@@ -89,7 +94,7 @@ def area_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distance_self_join(spark: SparkSession, tables_dir: str, d: float = SELF_JOIN_DISTANCE) -> DataFrame:
     """Every ordered pair of point rows within d, each row with itself included."""
-    pts = read_points(spark, tables_dir).select("point_id", "x", "y")
+    pts = read_locations(spark, tables_dir, "point_id")
     left, right = prefixed(pts, "left_"), prefixed(pts, "right_")
     pairs = join_by_distance(left, right, d, left_coords=("left_x", "left_y"), right_coords=("right_x", "right_y"))
     return pairs.select("left_point_id", "right_point_id", "distance")
@@ -97,7 +102,7 @@ def distance_self_join(spark: SparkSession, tables_dir: str, d: float = SELF_JOI
 
 def distance_join(spark: SparkSession, tables_dir: str, d: float = PICKUP_JOIN_DISTANCE) -> DataFrame:
     """Every (point row, taxi pickup row) within d of each other, with the distance."""
-    pts = read_points(spark, tables_dir).select("point_id", F.col("x").alias("px"), F.col("y").alias("py"))
+    pts = read_locations(spark, tables_dir, "point_id").select("point_id", F.col("x").alias("px"), F.col("y").alias("py"))
     pickups = pickup_points(load_table(spark, tables_dir, "trips")).select("trip_id", "x", "y")
     pairs = join_by_distance(pts, pickups, d, left_coords=("px", "py"), right_coords=("x", "y"))
     return pairs.select("point_id", "trip_id", "distance")
@@ -105,12 +110,12 @@ def distance_join(spark: SparkSession, tables_dir: str, d: float = PICKUP_JOIN_D
 
 def neighbor_counts(spark: SparkSession, tables_dir: str, d: float = SELF_JOIN_DISTANCE) -> DataFrame:
     """For each point_id: point rows within d of it, itself and its copies included."""
-    return count_neighbors(read_points(spark, tables_dir), d)
+    return count_neighbors(read_locations(spark, tables_dir, "point_id"), d)
 
 
 def approx_distance_join_count(spark: SparkSession, tables_dir: str, d: float = ESTIMATE_DISTANCE) -> DataFrame:
     """Estimated ordered pairs of point rows within a large distance d, without building pairs."""
-    return estimate_pair_count(read_points(spark, tables_dir), d)
+    return estimate_pair_count(read_locations(spark, tables_dir), d)
 
 
 # ---------------------------------------------------------------------------
@@ -126,13 +131,13 @@ def range_query_report(
     spark: SparkSession, tables_dir: str, rect=DEFAULT_RECTANGLE, name: str = "rangequery", out_dir: str | None = None
 ) -> DataFrame:
     """Count points in the rectangle (ordered corners) and write the two-line report."""
-    count = match_count(filter_by_rectangle(read_points(spark, tables_dir), rect, corners="ordered"))
+    count = match_count(filter_by_rectangle(read_locations(spark, tables_dir), rect, corners="ordered"))
     return _report(spark, count, name, out_dir, "range_query_report")
 
 
 def range_join_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row ``count`` of (area row, point row) pairs with ordered-corner containment."""
-    locs = read_points(spark, tables_dir).groupBy("x", "y").agg(F.count(F.lit(1)).alias("m"))
+    locs = read_locations(spark, tables_dir).groupBy("x", "y").agg(F.count(F.lit(1)).alias("m"))
     return containment_count(read_rectangles(spark, tables_dir), locs)
 
 
@@ -164,7 +169,7 @@ def distance_query_report(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Count points within d of the location and write the two-line report."""
-    count = match_count(filter_by_distance(read_points(spark, tables_dir), center, d, distance_col=None))
+    count = match_count(filter_by_distance(read_locations(spark, tables_dir), center, d, distance_col=None))
     return _report(spark, count, name, out_dir, "distance_query_report")
 
 

@@ -10,21 +10,23 @@ tile size per distinct radius. Invalid requests are recorded, not raised.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.functions.text import coordinate, finite, parse_number
+from hotgrid.functions.text import MAX_DOUBLE, coordinate, finite, parse_number
 from hotgrid.operators.filters import euclidean
 from hotgrid.operators.joins import range_join
 from hotgrid.operators.proximity import location_pair_counts
 from hotgrid.plans.points import containment_count
 from hotgrid.session import cut_lineage
 from hotgrid.sources.sinks import output_root, write_parquet
-from hotgrid.sources.tables import load_table, read_points, read_rectangles
+from hotgrid.sources.tables import load_table, point_locations, read_rectangles
 
 TASKS = ("rangequery", "distancequery", "rangejoinquery", "distancejoinquery")
-# Distinct distance-join radii are gathered as plan parameters; more than this is refused.
-MAX_JOIN_RADII = 1_000
+# Distance-join radii that one join handles; more take several joins.
+RADII_PER_JOIN = 200
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -63,8 +65,10 @@ def _probes(parsed: DataFrame) -> DataFrame:
     )
     pad = F.col("d") * F.lit(1 + 1e-9) + F.lit(1e-9) * (F.abs(F.col("cx")) + F.abs(F.col("cy")) + F.lit(1.0))
     circles = ok.where((F.col("kind") == "distancequery") & (F.col("d") >= 0)).select(
-        "request_id", "kind", (F.col("cx") - pad).alias("x1"), (F.col("cy") - pad).alias("y1"),
-        (F.col("cx") + pad).alias("x2"), (F.col("cy") + pad).alias("y2"), "cx", "cy", "d",
+        "request_id", "kind",
+        *(F.greatest(F.col(c) - pad, F.lit(-MAX_DOUBLE)).alias(n) for c, n in (("cx", "x1"), ("cy", "y1"))),
+        *(F.least(F.col(c) + pad, F.lit(MAX_DOUBLE)).alias(n) for c, n in (("cx", "x2"), ("cy", "y2"))),
+        "cx", "cy", "d",
     )
     return ranges.unionByName(circles)
 
@@ -85,7 +89,7 @@ def run_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     out_dir = out_dir or output_root(spark) + "/run_requests"
     parsed = parse_requests(load_table(spark, tables_dir, "requests"))
-    pts = read_points(load_table(spark, tables_dir, "points"))
+    pts = point_locations(load_table(spark, tables_dir, "points"))
     # Every request kind counts over the same point locations: decode and reduce them once.
     locs = cut_lineage(pts.groupBy("x", "y").agg(F.count(F.lit(1)).alias("m")))
     probe_locs = locs.select(F.col("x").alias("px"), F.col("y").alias("py"), "m")
@@ -98,15 +102,14 @@ def run_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     radii_rows = (
         parsed.where((F.col("status") == "ok") & (F.col("kind") == "distancejoinquery")).select("d").distinct()
     )
-    radii = [r["d"] for r in radii_rows.limit(MAX_JOIN_RADII + 1).collect()]
-    if len(radii) > MAX_JOIN_RADII:
-        raise ValueError(f"more than {MAX_JOIN_RADII} distinct distance-join radii")
-    pair_table = location_pair_counts(locs, locs, radii).withColumnRenamed("pairs", "pair_count")
+    radii = sorted(r["d"] for r in radii_rows.collect())
+    parts = [radii[i : i + RADII_PER_JOIN] for i in range(0, len(radii), RADII_PER_JOIN)] or [[]]
+    pair_table = reduce(DataFrame.union, (location_pair_counts(locs, locs, part) for part in parts)).withColumnRenamed("pairs", "pair_count")
 
     result = (
         parsed.join(single, "request_id", "left")
         .crossJoin(F.broadcast(join_total))
-        .join(F.broadcast(pair_table), "d", "left")
+        .join(pair_table, "d", "left")
     )
     k = F.col("kind")
     count = (
@@ -141,7 +144,7 @@ def run_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 def request_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(request_id, point_id) for every point row matching a valid range or distance request."""
     parsed = parse_requests(load_table(spark, tables_dir, "requests"))
-    pts = read_points(load_table(spark, tables_dir, "points")).select(
+    pts = point_locations(load_table(spark, tables_dir, "points"), "point_id").select(
         "point_id", F.col("x").alias("px"), F.col("y").alias("py")
     )
     return _matches(_probes(parsed), pts).select("request_id", "point_id")

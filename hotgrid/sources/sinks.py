@@ -16,23 +16,26 @@ OUTPUT_DIR_KEY = "spark.hotgrid.outputDir"
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for job outputs: ``spark.hotgrid.outputDir`` or a folder under the checkpoint dir."""
+    """Folder for job outputs: ``spark.hotgrid.outputDir`` or a folder beside the warehouse's tables.
+
+    Both are the same in every session, so a rerun replaces what an earlier one wrote.
+    """
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    from hotgrid.session import checkpoint_root
-
-    return checkpoint_root(spark) + "/hotgrid-output"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/hotgrid-output"
 
 
 def write_csv(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Overwrite ``path`` with headerless CSV; text containing commas is quoted.
 
     Rows keep the frame's order: a globally sorted frame writes its range
-    partitions as part files in sort order. Returns the files read back.
+    partitions as part files in sort order. Returns the files read back, in no
+    certain order.
     """
-    df.write.mode("overwrite").option("header", "false").csv(path)
-    return df.sparkSession.read.schema(schema or df.schema).option("header", "false").csv(path)
+    blanks = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode("overwrite").options(header="false", **blanks).csv(path)
+    return df.sparkSession.read.schema(schema or df.schema).options(header="false", **blanks).csv(path)
 
 
 def count_report(count: DataFrame, name: str) -> DataFrame:

@@ -95,23 +95,8 @@ SCHEMAS = {
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` with its declared schema.
-
-    Text decoding is the CPU-heavy step of every job. When a table arrives in
-    fewer scan partitions than the cluster has cores (for example one large
-    Parquet row group), its rows are first spread round-robin over the cores;
-    a table already split into at least that many partitions is left as is.
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread_partitions(df) if name in ("trips", "points") else df
-
-
-def spread_partitions(df: DataFrame) -> DataFrame:
-    """Round-robin repartition to the default parallelism when the scan is narrower."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Read ``<tables_dir>/<name>.parquet`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 # ---------------------------------------------------------------------------
@@ -139,6 +124,11 @@ def read_points(points: DataFrame) -> DataFrame:
     return decode_points(points).select("point_id", "point", "x", "y", "category", "observed_at")
 
 
+def point_locations(points: DataFrame, *keys: str) -> DataFrame:
+    """Columns ``keys``, x and y of the valid rows; no other column but the text is read."""
+    return decode_points(points.select(*keys, "point")).select(*keys, "x", "y")
+
+
 def bad_point_rows(points: DataFrame) -> DataFrame:
     """Rows of a points table whose text does not decode, with the reason.
 

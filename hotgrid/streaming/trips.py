@@ -34,12 +34,10 @@ from hotgrid.sources.tables import TRIPS_SCHEMA, pickup_points, read_trips, with
 
 # A record is late when it reached the collector more than this after its pickup.
 LATE_AFTER = "24 hours"
-# Event-time watermark for the per-date counts. Records arrive in received_at
-# order and on-time records are at most LATE_AFTER old on arrival, so with this
-# delay Spark never drops an on-time record, while dates older than it leave the state.
+# Event-time watermark for the per-date counts. The event time is the pickup time, or the arrival if
+# that is earlier, so a pickup time in the future never moves the watermark. Records arrive in
+# received_at order and on-time ones are at most LATE_AFTER old, so none of them is dropped.
 DATE_WATERMARK = "48 hours"
-# Replayed copies of a record share its received_at, so they fall within this watermark.
-REPLAY_WATERMARK = "1 hour"
 
 
 def wall_clock_instant(ts: F.Column) -> F.Column:
@@ -96,7 +94,7 @@ def start_cell_day_counts(
 
     Two queries share the source: late rows go to ``<out>/late``; on-time
     counts are emitted in update mode to ``<out>/changes/batch_id=<k>``. Counts
-    only grow, so the current count of a key is its largest emitted value.
+    of an event day only grow, so its current count is the largest emitted value.
     """
     pickups = _pickups_with_arrival(trips)
     late = F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {LATE_AFTER}")
@@ -104,7 +102,7 @@ def start_cell_day_counts(
     on_time = keep_where(pickups, ~late)
     b = grid.bounds()
     binned = on_time.select(
-        wall_clock_instant(F.col("ts")).alias("event"),
+        wall_clock_instant(F.least("ts", "received_at")).alias("event"),
         F.to_date("ts").alias("pickup_date"),
         C.cell_index(F.col("x"), grid.step).alias("x"),
         C.cell_index(F.col("y"), grid.step).alias("y"),
@@ -113,7 +111,7 @@ def start_cell_day_counts(
         binned.withWatermark("event", DATE_WATERMARK)
         .groupBy(F.window("event", "1 day").alias("day"), "pickup_date", "x", "y")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select("pickup_date", "x", "y", "n")
+        .select(F.col("day.start").alias("event_day"), "pickup_date", "x", "y", "n")
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -140,26 +138,31 @@ def _pickups_with_arrival(trips: DataFrame) -> DataFrame:
 
 
 def cell_day_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current counts from the emitted changes: the largest value per key."""
+    """Current counts from the emitted changes: the largest value of each event day, summed per key."""
     changes = spark.read.parquet(out_dir + "/changes")
-    return changes.groupBy("pickup_date", "x", "y").agg(F.max("n").cast("bigint").alias("n"))
+    days = changes.groupBy("event_day", "pickup_date", "x", "y").agg(F.max("n").alias("n"))
+    return days.groupBy("pickup_date", "x", "y").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def start_ingest(trips: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Typed rows to ``<out>/trips`` and rejected rows with a reason to ``<out>/quarantine``.
 
-    Replayed copies (same trip_id and received_at) are dropped with state that
-    the received_at watermark evicts, so state stays bounded.
+    A record whose trip_id an earlier batch has written, or that repeats within its
+    own, is dropped; so replays are found however late they come, and nothing else is lost.
     """
-    arrivals = trips.withColumn("_hg_arrival", wall_clock_instant(F.col("received_at")))
-    unique = arrivals.withWatermark("_hg_arrival", REPLAY_WATERMARK).dropDuplicates(["trip_id", "_hg_arrival"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        typed, quarantine = split_trips(batch.drop("_hg_arrival"))
+        fresh = batch.dropDuplicates(["trip_id"])
+        for kind in ("trips", "quarantine") if batch_id else ():
+            written = batch.sparkSession.read.parquet(f"{out_dir}/{kind}").where(F.col("batch_id") < batch_id)
+            fresh = fresh.join(written.select("trip_id"), "trip_id", "left_anti")
+        fresh = fresh.select(*batch.columns).persist()
+        typed, quarantine = split_trips(fresh)
         typed.write.mode("overwrite").parquet(_batch_folder(out_dir + "/trips", batch_id))
         quarantine.write.mode("overwrite").parquet(_batch_folder(out_dir + "/quarantine", batch_id))
+        fresh.unpersist()
 
-    writer = unique.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = trips.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _run(writer, available_now)
 
 

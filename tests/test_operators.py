@@ -164,7 +164,7 @@ def test_range_join_equals_all_pairs(spark, tile):
     for corners in ("ordered", "any"):
         got = sorted(
             (row["rid"], row["pid"])
-            for row in range_join(r, p, corners=corners, point_cols=("px", "py"), tile=tile, max_level=None if tile is None else 2).collect()
+            for row in range_join(r, p, corners=corners, point_cols=("px", "py"), tile=tile).collect()
         )
         want = []
         for rid, x1, y1, x2, y2 in rects:

@@ -69,14 +69,10 @@ def _propagate_and_jump(labels: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def connected_regions(cells: DataFrame) -> DataFrame:
-    """Label each cell with its region's smallest member and the region's size.
-
-    ``cells`` holds distinct (x, y, z). Returns x, y, z, region_x, region_y,
-    region_z, cells.
-    """
-    links = cut_lineage(cell_links(cells))
-    labels = cut_lineage(cells.select(cell_key(F.col("x"), F.col("y"), F.col("z")).alias("v")).withColumn("l", F.col("v")))
+def smallest_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For each node v the smallest node l that it is connected with; links (v, u) hold both directions."""
+    links = cut_lineage(links)
+    labels = cut_lineage(nodes.withColumn("l", F.col("v")))
     changed = True
     while changed:
         jumped = labels
@@ -85,6 +81,16 @@ def connected_regions(cells: DataFrame) -> DataFrame:
         jumped = cut_lineage(jumped)
         changed = not jumped.join(labels.withColumnRenamed("l", "old"), "v").where(F.col("l") != F.col("old")).isEmpty()
         labels = jumped
+    return labels
+
+
+def connected_regions(cells: DataFrame) -> DataFrame:
+    """Label each cell with its region's smallest member and the region's size.
+
+    ``cells`` holds distinct (x, y, z). Returns x, y, z, region_x, region_y,
+    region_z, cells.
+    """
+    labels = smallest_labels(cells.select(cell_key(F.col("x"), F.col("y"), F.col("z")).alias("v")), cell_links(cells))
     sizes = labels.groupBy("l").agg(F.count(F.lit(1)).alias("cells"))
     out = labels.join(sizes, "l")
     return out.select(

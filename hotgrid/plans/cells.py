@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from hotgrid.operators import cells as C
 from hotgrid.operators.ranking import rank_all, score_order, top_k, top_k_per_group
 from hotgrid.operators.regions import connected_regions
+from hotgrid.operators.trends import mann_kendall
+from hotgrid.session import cut_lineage
 from hotgrid.sources.sinks import output_root, write_csv
-from hotgrid.sources.tables import load_table, read_trips
+from hotgrid.sources.tables import load_table, read_trips, trip_ends
 
 HOT_K = 50
 # Gi* at or above the two-sided 5% normal critical value marks a significant hot cell.
@@ -149,14 +151,44 @@ def _counts_by_grid(trips: DataFrame, rows: list[Row]) -> DataFrame:
     return C.cell_counts(clipped, ["grid_id"])
 
 
+def _hottest_by(pickups: DataFrame, key: str, grid: C.Grid, k: int) -> DataFrame:
+    """The k hottest cells of each value of ``key``, every value scored on its own pickups alone."""
+    counts = C.cell_counts(C.clip_cells(C.bin_cells(pickups, grid.step, grid.time_axis), grid), [key])
+    scored = C.gi_star(counts, grid, keys=[key])
+    return top_k_per_group(scored.select(key, "x", "y", "z", "g"), [key], k, score_order()).select(key, "rank", "x", "y", "z", "g")
+
+
 def hot_cells_per_month(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC, k: int = HOT_K) -> DataFrame:
     """The k hottest cells of each calendar month of pickups (``YYYY-MM``), each month scored alone."""
-    p = pickups(spark, tables_dir).withColumn("month", F.date_format("ts", "yyyy-MM"))
-    clipped = C.clip_cells(C.bin_cells(p, grid.step, grid.time_axis), grid)
-    counts = C.cell_counts(clipped, ["month"])
-    scored = C.gi_star(counts, grid, keys=["month"])
-    ranked = top_k_per_group(scored.select("month", "x", "y", "z", "g"), ["month"], k, score_order())
-    return ranked.select("month", "rank", "x", "y", "z", "g")
+    return _hottest_by(pickups(spark, tables_dir).withColumn("month", F.date_format("ts", "yyyy-MM")), "month", grid, k)
+
+
+def hot_cells_per_vendor(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC, k: int = HOT_K) -> DataFrame:
+    """The k hottest cells of each vendor's own pickups, which shows devices that place trips elsewhere than others."""
+    return _hottest_by(read_trips(load_table(spark, tables_dir, "trips"), "vendor"), "vendor", grid, k)
+
+
+def dropoff_hot_cells(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC, k: int = HOT_K) -> DataFrame:
+    """The k hottest cells by where and when trips end, with the score of the same cell for where trips start.
+
+    Both ends are decoded in one pass over the trips and scored apart. pickup_g is NULL where no trip starts.
+    """
+    ends = read_trips(trip_ends(load_table(spark, tables_dir, "trips")), "side")
+    counts = C.cell_counts(C.clip_cells(C.bin_cells(ends, grid.step, grid.time_axis), grid), ["side"])
+    scored = cut_lineage(C.gi_star(counts, grid, keys=["side"]).select("side", "x", "y", "z", "g"))
+    hottest = hot_cells(scored.where("side = 'dropoff'"), k)
+    starts = scored.where("side = 'pickup'").select("x", "y", "z", F.col("g").alias("pickup_g"))
+    return hottest.join(starts, C.CELL, "left").select("rank", "x", "y", "z", "g", "pickup_g")
+
+
+def hot_cell_trends(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC) -> DataFrame:
+    """Whether each place of the grid heats up or cools down: x, y, hot_days, s, trend, direction.
+
+    A place's series is its Gi* score on every day, days without pickups included, tested for a trend (Mann-Kendall).
+    """
+    counts = cut_lineage(cell_counts(spark, tables_dir, grid))
+    scored = C.gi_star_all_cells(counts, grid).join(counts.select("x", "y").distinct(), ["x", "y"])
+    return mann_kendall(scored, ["x", "y"], "z", "g", HOT_THRESHOLD)
 
 
 def trips_in_hot_cells(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC, k: int = HOT_K) -> DataFrame:
@@ -167,14 +199,22 @@ def trips_in_hot_cells(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NY
     return clipped.join(F.broadcast(hottest), ["x", "y", "z"], "inner").select("trip_id", "x", "y", "z", "rank")
 
 
+def significant_cells(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC) -> DataFrame:
+    """Occupied cells (x, y, z) that are significantly hot."""
+    return gi_star(spark, tables_dir, grid).where(F.col("g") >= HOT_THRESHOLD).select("x", "y", "z")
+
+
 def hot_cell_regions(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC) -> DataFrame:
     """Significantly hot cells (g >= 1.96) grouped into 26-connected space-time regions."""
-    hot = gi_star(spark, tables_dir, grid).where(F.col("g") >= HOT_THRESHOLD).select("x", "y", "z")
-    return connected_regions(hot)
+    return connected_regions(significant_cells(spark, tables_dir, grid))
 
 
 def hot_cell_analysis(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = HOT_K) -> DataFrame:
     """Write the k hottest cells of one month of pickups as headerless CSV ``x,y,z`` in rank order."""
     out_dir = out_dir or output_root(spark) + "/hot_cell_analysis"
-    best = hot_cells_with_scores(spark, tables_dir, C.NYC, k).orderBy("rank").select("x", "y", "z")
-    return write_csv(best.coalesce(1), out_dir)
+    return write_hot_cells(hot_cells_with_scores(spark, tables_dir, C.NYC, k), out_dir)
+
+
+def write_hot_cells(ranked: DataFrame, out_dir: str) -> DataFrame:
+    """Write ranked cells, a bounded number, as one headerless CSV file ``x,y,z`` in rank order."""
+    return write_csv(ranked.orderBy("rank").select("x", "y", "z").coalesce(1), out_dir)

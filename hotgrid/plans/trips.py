@@ -8,10 +8,13 @@ the readers and routed to a quarantine by the ingestion job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotgrid.functions.rows import keep_where
+from hotgrid.functions.text import coordinate, parse_pickup_time, strip_parentheses
 from hotgrid.operators import cells as C
 from hotgrid.sources.sinks import output_root, write_parquet
 from hotgrid.sources.tables import load_table, pickup_days as days_of_pickups
@@ -95,3 +98,24 @@ def trip_quality_report(spark: SparkSession, tables_dir: str, grid: C.Grid = C.N
     # One row per outcome (at most five), so the total is a window over five rows.
     total = F.sum("rows").over(Window.partitionBy())
     return counts.select("outcome", "rows", (F.col("rows") / total).alias("share"))
+
+
+def trip_flows(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC) -> DataFrame:
+    """Trips from each place of the grid to each other one, with their median duration in seconds.
+
+    Both points must be usable and lie in the grid. Durations count where both times are usable, negative ones
+    too. Trips are first reduced to one row for each pair of places and duration, so that a busy pair stays small.
+    """
+    trips = load_table(spark, tables_dir, "trips")
+    columns = []
+    for side, end in (("pickup", "from"), ("dropoff", "to")):
+        text = strip_parentheses(F.col(f"{side}_point"))
+        columns += [C.cell_index(coordinate(text, i), grid.step).alias(f"{end}_{axis}") for i, axis in enumerate("xy")]
+        columns.append(parse_pickup_time(F.col(f"{side}_time")).alias(f"{end}_ts"))
+    places = [f"{end}_{axis}" for end in ("from", "to") for axis in "xy"]
+    bounds = {"x": (grid.x_lo, grid.x_hi), "y": (grid.y_lo, grid.y_hi)}
+    inside = reduce(lambda a, b: a & b, (F.col(place).between(*bounds[place[-1]]) for place in places))
+    moved = keep_where(trips.select(*columns), inside)
+    seconds = F.expr("CAST(CAST(to_ts - from_ts AS INTERVAL SECOND) AS BIGINT)")
+    counts = moved.groupBy(*places, seconds.alias("seconds")).agg(F.count("*").alias("n"))
+    return counts.groupBy(*places).agg(F.sum("n").alias("trips"), F.percentile("seconds", 0.5, F.col("n")).alias("median_seconds"))

@@ -31,11 +31,11 @@ def write_csv(df: DataFrame, path: str, schema: T.StructType | None = None) -> D
 
     Rows keep the frame's order: a globally sorted frame writes its range
     partitions as part files in sort order. Returns the files read back, in no
-    certain order.
+    certain order. Quotes inside a text are doubled, and line breaks and outer blanks are kept.
     """
-    blanks = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    df.write.mode("overwrite").options(header="false", **blanks).csv(path)
-    return df.sparkSession.read.schema(schema or df.schema).options(header="false", **blanks).csv(path)
+    form = {"header": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode("overwrite").options(**form).csv(path)
+    return df.sparkSession.read.schema(schema or df.schema).options(multiLine="true", **form).csv(path)
 
 
 def count_report(count: DataFrame, name: str) -> DataFrame:

@@ -224,9 +224,9 @@ def pickup_points(trips: DataFrame) -> DataFrame:
     return keep_where(out, finite(F.col("x")) & finite(F.col("y")))
 
 
-def read_trips(trips: DataFrame) -> DataFrame:
-    """Typed pickups: trip_id, ts, x, y for rows with a usable point and time."""
-    out = with_pickup(trips).select("trip_id", "ts", "x", "y")
+def read_trips(trips: DataFrame, *carried: str) -> DataFrame:
+    """Typed pickups: trip_id, ts, x, y and the carried columns for rows with a usable point and time."""
+    out = with_pickup(trips).select("trip_id", "ts", "x", "y", *carried)
     return keep_where(out, finite(F.col("x")) & finite(F.col("y")) & F.col("ts").isNotNull())
 
 
@@ -251,19 +251,35 @@ def trip_outcome(df: DataFrame) -> Column:
     )
 
 
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """Both ends of every trip as rows of their own: trip_id, side (pickup or dropoff), pickup_point, pickup_time.
+
+    The names are those of pickups, so every reader of pickups also takes drop-offs.
+    """
+    ends = [
+        F.struct(F.lit(side).alias("side"), F.col(f"{side}_point").alias("pickup_point"), F.col(f"{side}_time").alias("pickup_time"))
+        for side in ("pickup", "dropoff")
+    ]
+    return trips.select("trip_id", F.inline(F.array(*ends)))
+
+
+def _delimited(spark: SparkSession, path: str, names: list[str], sep: str) -> DataFrame:
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    options = {"sep": sep, "header": "false", "escape": '"', "multiLine": "true", "enforceSchema": "true"}
+    blanks = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return spark.read.schema(schema).options(**options, **blanks).csv(path)
+
+
 def read_trip_text(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read headerless delimited trip records as text, with a declared string schema.
+    """Read headerless delimited trip records: field 2 is the pickup time, field 6 the pickup point.
 
-    Field 2 is the pickup time and field 6 the pickup point; the returned frame
-    uses the column names of the trips table so every trip operator applies.
+    Quoted fields may hold separators, doubled quotes and line breaks, so each file is read by one task:
+    deliver a large table as many files. The frame has the names of the trips table, and ids of its own.
     """
     names = ["vendor", "pickup_time", "dropoff_time", "passenger_count", "trip_distance", "pickup_point"]
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = spark.read.schema(schema).option("sep", sep).option("header", "false").csv(path)
-    return raw.withColumn("trip_id", F.monotonically_increasing_id())
+    return _delimited(spark, path, names, sep).withColumn("trip_id", F.monotonically_increasing_id())
 
 
 def read_delimited_text(spark: SparkSession, path: str, name: str, sep: str = "\t") -> DataFrame:
-    """Read headerless one-column text (points or rectangles) into a column ``name``."""
-    schema = T.StructType([T.StructField(name, T.StringType())])
-    return spark.read.schema(schema).option("sep", sep).option("header", "false").option("quote", "\u0000").csv(path)
+    """Read the first field of headerless delimited text (points or rectangles) into a column ``name``."""
+    return _delimited(spark, path, [name], sep)

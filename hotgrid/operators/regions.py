@@ -1,13 +1,8 @@
 """Connected space-time regions of cells.
 
 Two cells are linked when x, y and z each differ by at most 1 (26-connectivity,
-no wrap). Regions are found with distributed minimum-label propagation plus
-pointer jumping: every cell repeatedly takes the smallest label among itself
-and its linked cells, then the label of its label. Labels are cell keys that
-sort like (x, y, z), so at the fixed point each region is labelled by its
-smallest member. Each round is a pair of joins and an aggregation on cell
-rows; labels are checkpointed to the shared checkpoint folder every two rounds so
-the lineage stays short and a lost executor recomputes two rounds at most.
+no wrap). Cell keys sort like (x, y, z), so the smallest key of a component is the
+region's smallest member, which names it.
 """
 
 from __future__ import annotations
@@ -17,14 +12,13 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hotgrid.operators.components import components
 from hotgrid.session import cut_lineage
 
 # Each axis index is shifted by 2^20 and packed in 21 bits, so the BIGINT key
 # orders cells exactly as (x, y, z) ascending.
 _SHIFT = 1 << 20
 _BITS = 21
-# Propagation rounds between checkpoints (each checkpoint also tests for convergence).
-STEPS_PER_CHECKPOINT = 2
 
 
 def cell_key(x: Column, y: Column, z: Column) -> Column:
@@ -56,32 +50,10 @@ def cell_links(cells: DataFrame) -> DataFrame:
     return shifted.join(keys, "u", "inner").select("v", "u")
 
 
-def _propagate_and_jump(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """One round: take the smallest label among linked cells, then the label of that label."""
-    incoming = links.join(labels.select(F.col("v").alias("u"), F.col("l").alias("lu")), "u").groupBy("v").agg(
-        F.min("lu").alias("lmin")
-    )
-    spread = labels.join(incoming, "v", "left").select(
-        "v", F.least(F.col("l"), F.coalesce(F.col("lmin"), F.col("l"))).alias("l")
-    )
-    return spread.alias("a").join(spread.alias("b"), F.col("a.l") == F.col("b.v"), "inner").select(
-        F.col("a.v").alias("v"), F.least(F.col("a.l"), F.col("b.l")).alias("l")
-    )
-
-
 def smallest_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each node v the smallest node l that it is connected with; links (v, u) hold both directions."""
-    links = cut_lineage(links)
-    labels = cut_lineage(nodes.withColumn("l", F.col("v")))
-    changed = True
-    while changed:
-        jumped = labels
-        for _ in range(STEPS_PER_CHECKPOINT):
-            jumped = _propagate_and_jump(jumped, links)
-        jumped = cut_lineage(jumped)
-        changed = not jumped.join(labels.withColumnRenamed("l", "old"), "v").where(F.col("l") != F.col("old")).isEmpty()
-        labels = jumped
-    return labels
+    """For each distinct node v the smallest node l that it is connected with, itself if it has no link (v, u)."""
+    found = components(links.select(F.col("v").alias("a"), F.col("u").alias("b")))
+    return nodes.join(found.withColumnRenamed("node", "v"), "v", "left").select("v", F.coalesce("root", "v").alias("l"))
 
 
 def connected_regions(cells: DataFrame) -> DataFrame:
@@ -90,6 +62,7 @@ def connected_regions(cells: DataFrame) -> DataFrame:
     ``cells`` holds distinct (x, y, z). Returns x, y, z, region_x, region_y,
     region_z, cells.
     """
+    cells = cut_lineage(cells)
     labels = smallest_labels(cells.select(cell_key(F.col("x"), F.col("y"), F.col("z")).alias("v")), cell_links(cells))
     sizes = labels.groupBy("l").agg(F.count(F.lit(1)).alias("cells"))
     out = labels.join(sizes, "l")

@@ -20,7 +20,9 @@ from hotgrid.operators.filters import range_query as filter_by_rectangle
 from hotgrid.operators.joins import distance_join as join_by_distance
 from hotgrid.operators.joins import distance_tile, prefixed
 from hotgrid.operators.joins import range_join as join_by_rectangle
+from hotgrid.operators.nearest import nearest_places
 from hotgrid.operators.proximity import estimate_pair_count, neighbor_counts as count_neighbors, pair_count
+from hotgrid.session import cut_lineage
 from hotgrid.sources.sinks import output_root, write_count_report
 from hotgrid.sources.tables import bad_point_rows as reject_points
 from hotgrid.sources.tables import load_table, pickup_points, point_locations, read_points as decode_point_rows
@@ -298,3 +300,14 @@ def sql_distance_join(spark: SparkSession, tables_dir: str, d: float = SELF_JOIN
         .replace("{d}", repr(float(d)) + "D")
     )
     return spark.sql(query, points=_points_table(spark, tables_dir))
+
+
+def nearest_points(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k known places nearest to each trip's pickup, however far: trip_id, rank, point_id, distance.
+
+    Copies of a trip or place count once. Places are searched for each distinct location and then joined to its trips.
+    """
+    trips = cut_lineage(pickup_points(load_table(spark, tables_dir, "trips")).dropDuplicates(["trip_id"]))
+    places = read_locations(spark, tables_dir, "point_id").dropDuplicates(["point_id"])
+    found = nearest_places(trips.select("x", "y").distinct(), places, k)
+    return trips.join(found, ["x", "y"]).select("trip_id", "rank", "point_id", "distance")

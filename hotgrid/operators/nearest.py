@@ -16,8 +16,8 @@ from hotgrid.operators.joins import tile_index
 from hotgrid.operators.ranking import top_k_per_group
 from hotgrid.session import cut_lineage
 
-#: Edge of the smallest tiles, in coordinate units.
-TILE = 0.0005
+#: Edge of the smallest tiles, in coordinate units, and how many places a square eight tiles wide should hold.
+TILE, CROWD = 2.0**-14, 4
 #: Tiles of each step are 2**_BITS times as wide as those of the next.
 _BITS = 2
 _SIDES = ("x_lo", "x_hi", "y_lo", "y_hi")
@@ -66,16 +66,32 @@ def _nearest_tiles(asked: DataFrame, leaves: DataFrame, k: int) -> DataFrame:
     return kept.select("qx", "qy", "px", "py")
 
 
-def nearest_places(locations: DataFrame, places: DataFrame, k: int = 3, tile: float = TILE) -> DataFrame:
+def choose_tile(places: DataFrame, smallest: float = TILE, crowd: int = CROWD) -> float:
+    """An eighth of the widest square in which a place has at most about ``crowd`` places around it.
+
+    Pickups are denser than places, so narrow tiles spread them over more tasks and leave each few places to look through.
+    """
+    tiles = _tiled(places, "p", smallest).groupBy("px", "py").agg(F.count("*").alias("n"))
+    wider = tiles.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(15))))
+    sums = wider.groupBy("step", F.expr("shiftright(px, step)"), F.expr("shiftright(py, step)")).agg(F.sum("n").cast("double").alias("n"))
+    fitting = sums.groupBy("step").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("around")).where(F.col("around") <= crowd)
+    return smallest * 2.0 ** max((fitting.agg(F.max("step")).first()[0] or 0) - 3, 0)
+
+
+def nearest_places(locations: DataFrame, places: DataFrame, k: int = 3, tile: float | None = None) -> DataFrame:
     """The k nearest places of each location: x, y, rank, point_id, distance.
 
     ``locations`` has distinct x, y, and ``places`` distinct point_id with x, y. Equal distances go by point_id.
     With fewer than k places, every location gets them all.
     """
-    locations, places = _tiled(locations, "q", tile), cut_lineage(_tiled(places, "p", tile))
+    # Of places at one spot, only the first k can be among the nearest.
+    places = cut_lineage(top_k_per_group(places.select("point_id", "x", "y"), ["x", "y"], k, [F.col("point_id").asc()]).drop("rank"))
+    tile = tile or choose_tile(places)
+    locations, places = _tiled(locations, "q", tile), _tiled(places, "p", tile)
     asked = _boxes(locations, "q").drop("n").withColumnsRenamed({side: f"q{side}" for side in _SIDES})
     tiles = _nearest_tiles(asked, cut_lineage(_boxes(places, "p")), k)
-    known = places.select("px", "py", "point_id", F.col("x").alias("place_x"), F.col("y").alias("place_y"))
-    pairs = locations.join(tiles, ["qx", "qy"]).join(known, ["px", "py"])
-    measured = pairs.select("x", "y", "point_id", euclidean(F.col("x") - F.col("place_x"), F.col("y") - F.col("place_y")).alias("distance"))
-    return top_k_per_group(measured, ["x", "y"], k, [F.col("distance").asc(), F.col("point_id").asc()]).select("x", "y", "rank", "point_id", "distance")
+    known = tiles.join(places, ["px", "py"]).groupBy("qx", "qy").agg(F.collect_list(F.struct("point_id", "x", "y")).alias("known"))
+    # Each location looks through its tile's few places by itself, so no pairs are written or sorted.
+    distance = F.transform("known", lambda p: F.struct(euclidean(F.col("x") - p["x"], F.col("y") - p["y"]).alias("distance"), p["point_id"].alias("point_id")))
+    best = locations.join(known, ["qx", "qy"]).select("x", "y", F.posexplode(F.slice(F.array_sort(distance), 1, k)).alias("place", "found"))
+    return best.select("x", "y", (F.col("place") + 1).alias("rank"), "found.point_id", "found.distance")

@@ -26,15 +26,15 @@ FORMS = {
 }
 #: Any other identifier: six or more digits and capitals with single blanks, dots or dashes between.
 IDENTIFIER = r"(?<![A-Za-z0-9+.@-])[A-Z]{0,4}+[0-9](?:[\x20.-]?[0-9A-Z]){5,33}+(?![A-Za-z0-9@])"
-#: Texts without a match have none of the form.
-HINTS = {"email": "@", "ip": None, "card": None, "phone": "+", "other": None}
+#: Short patterns; texts without a match have none of the form.
+HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]", "other": r"[0-9][\x20.-]?[0-9A-Z]"}
 STEPS = 3
 #: A trusted pattern introduces so many different seeds at least, and is followed by trusted identifiers this often.
 LEAST_SEEDS, LEAST_TRUST = 5, 0.8
 _SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
-def _matches(text: Column, pattern: str, hint: str | None) -> Column:
+def _matches(text: Column, pattern: str, hint: str) -> Column:
     """Start, end, value and the two words before each match, in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
@@ -49,8 +49,7 @@ def _matches(text: Column, pattern: str, hint: str | None) -> Column:
     none = F.array().cast(_SPAN)
     pairs = F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("value")), lambda pair: pair["value"].isNotNull())
     spans = F.aggregate(pairs, F.struct(F.lit(0).alias("end"), none.alias("spans")), add, lambda done: done["spans"])
-    likely = text.contains(hint) if hint else text.rlike("[0-9]{2}")
-    return F.when(likely & text.rlike(pattern), spans).otherwise(none)
+    return F.when(text.rlike(hint) & text.rlike(pattern), spans).otherwise(none)
 
 
 def _luhn(digits: Column) -> Column:
@@ -96,7 +95,7 @@ def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
     and empty texts have none. An input column named like a result is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    spans = with_results(docs.select(*keep, text.alias("text")), known_forms(F.col("text")) | {"other": _matches(F.col("text"), IDENTIFIER, None)})
+    spans = with_results(docs.select(*keep, text.alias("text")), known_forms(F.col("text")) | {"other": _matches(F.col("text"), IDENTIFIER, HINTS["other"])})
     free = F.filter("other", lambda o: ~F.exists(F.concat(*FORMS), lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
     kept = [name for name in keep if name.lower() not in HINTS]
     # The numbers are written with the rows, so they stay the same from here on.

@@ -19,44 +19,42 @@ from hotgrid.session import cut_lineage
 
 WINDOW = 13
 #: Benchmark text that one broadcast holds; a larger benchmark takes several passes over the documents.
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 16 << 20
 HITS = "n_words bigint, hit_words array<int>, hit_items array<string>"
 
 
 class Windows:
-    """All windows of some benchmark items, by length: sorted hashes, their words and the items they occur in."""
+    """All windows of some benchmark items, by length: sorted hashes, the items they occur in and where their words stand."""
 
     def __init__(self, items: list[tuple[str, str]], length: int = WINDOW):
         words = Words(pa.array([text for _, text in items], pa.large_string()), NOT_ALPHANUMERIC)
-        self.names = [name for name, _ in items]
-        found: dict[int, list[tuple[int, int, np.ndarray]]] = {}
-        for item, (low, high) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
-            if size := min(length, high - low):
-                own = words.hash[low:high]
-                found.setdefault(int(size), []).extend(
-                    (int(h), item, own[i : i + size]) for i, h in enumerate(ngram_hashes(own, size))
-                )
-        self.by_length = {}
-        for size, windows in found.items():
-            windows.sort(key=lambda w: w[:2])
-            hashes = np.array([w[0] for w in windows], np.uint64)
+        self.names, self.words, self.by_length = [name for name, _ in items], words.hash, {}
+        sizes = np.minimum(np.diff(words.first), length)
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            hashes, owner = words.ngrams(size)
+            places = np.flatnonzero((owner >= 0) & (sizes[owner] == size))
+            places = places[np.argsort(hashes[places], kind="stable")]
             filled = np.zeros(1 << 22, bool)
-            filled[hashes >> np.uint64(42)] = True
-            self.by_length[size] = hashes, np.array([w[1] for w in windows]), np.stack([w[2] for w in windows]), filled
+            filled[hashes[places] >> np.uint64(42)] = True
+            self.by_length[size] = hashes[places], owner[places], places, filled
 
     def hits(self, words: Words) -> tuple[np.ndarray, set[tuple[int, int]]]:
         """Which words lie in an occurring window, and the pairs (text, item) with one."""
         edges, pairs = np.zeros(len(words.hash) + 1, np.int64), set()
-        for size, (hashes, items, members, filled) in self.by_length.items():
+        for size, (hashes, items, places, filled) in self.by_length.items():
             windows, owner = words.ngrams(size)
             at = np.flatnonzero(filled[windows >> np.uint64(42)] & (owner >= 0))
             low, high = (np.searchsorted(hashes, windows[at], side) for side in ("left", "right"))
-            for i, first, last in zip(at[low < high], low[low < high], high[low < high], strict=True):
-                same = np.flatnonzero((members[first:last] == words.hash[i : i + size]).all(axis=1)) + first
-                if len(same):
-                    edges[i] += 1
-                    edges[i + size] -= 1
-                    pairs.update((int(owner[i]), int(items[k])) for k in same)
+            at, low, high = at[low < high], low[low < high], high[low < high]
+            inside = np.arange(size)
+            same = (self.words[places[low][:, None] + inside] == words.hash[at[:, None] + inside]).all(axis=1)
+            at, low, high = at[same], low[same], high[same]
+            edges[at] += 1
+            edges[at + size] -= 1
+            # A text that repeats a window names the window's items once.
+            found = np.unique(np.stack([owner[at], low, high]), axis=1)
+            for text, first, last in found.T.tolist():
+                pairs.update((text, item) for item in items[first:last].tolist())
         return np.cumsum(edges[:-1]) > 0, pairs
 
 

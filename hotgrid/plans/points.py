@@ -204,29 +204,36 @@ WHERE ST_Within(point, '-73.98,40.75', 0.02)
 
 # (area, point) pairs with ST_Contains true. The tile equality lets Spark hash
 # or sort-merge join instead of testing every pair; rectangles are expanded to
-# every tile they touch and a point has one tile, so each pair meets once.
+# every tile they touch and a point has one tile, so each pair meets once. Large
+# rectangles have wider tiles, and points take part in every width in use.
+# Decoded coordinates are compared first, so texts are decoded anew for matches only.
 SQL_RANGE_JOIN = """
 WITH a AS (
   SELECT area_id, rectangle, hotgrid_coords(rectangle) AS c FROM {areas}
 ), p AS (
   SELECT point_id, point, hotgrid_coords(point) AS c FROM {points}
+), sized AS (
+  SELECT *, {tile} * pow(16D, greatest(ceil(log(16D, greatest(c[2] / 2 - c[0] / 2, c[3] / 2 - c[1] / 2) / {tile} / 7)), 0)) AS edge
+  FROM a WHERE size(c) >= 4 AND c[0] <= c[2] AND c[1] <= c[3]
 ), at AS (
-  SELECT area_id, rectangle, tx, ty FROM a
-  LATERAL VIEW explode(sequence(floor(least(greatest((least(c[0], c[2])) / {tile}, -1e15D), 1e15D)), floor(least(greatest((greatest(c[0], c[2])) / {tile}, -1e15D), 1e15D)))) t1 AS tx
-  LATERAL VIEW explode(sequence(floor(least(greatest((least(c[1], c[3])) / {tile}, -1e15D), 1e15D)), floor(least(greatest((greatest(c[1], c[3])) / {tile}, -1e15D), 1e15D)))) t2 AS ty
-  WHERE size(c) >= 4
+  SELECT area_id, rectangle, c, edge, tx, ty FROM sized
+  LATERAL VIEW explode(sequence(floor(least(greatest(c[0] / edge, -1e15D), 1e15D)), floor(least(greatest(c[2] / edge, -1e15D), 1e15D)))) t1 AS tx
+  LATERAL VIEW explode(sequence(floor(least(greatest(c[1] / edge, -1e15D), 1e15D)), floor(least(greatest(c[3] / edge, -1e15D), 1e15D)))) t2 AS ty
 ), pt AS (
-  SELECT point_id, point, floor(least(greatest((c[0]) / {tile}, -1e15D), 1e15D)) AS tx, floor(least(greatest((c[1]) / {tile}, -1e15D), 1e15D)) AS ty FROM p
+  SELECT point_id, point, c, edge, floor(least(greatest(c[0] / edge, -1e15D), 1e15D)) AS tx, floor(least(greatest(c[1] / edge, -1e15D), 1e15D)) AS ty
+  FROM p LATERAL VIEW explode((SELECT collect_set(edge) FROM sized)) t AS edge
   WHERE size(c) >= 2
 )
 SELECT at.area_id, pt.point_id
-FROM at JOIN pt ON at.tx = pt.tx AND at.ty = pt.ty AND ST_Contains(at.rectangle, pt.point)
+FROM at JOIN pt ON at.edge = pt.edge AND at.tx = pt.tx AND at.ty = pt.ty
+  AND pt.c[0] BETWEEN at.c[0] AND at.c[2] AND pt.c[1] BETWEEN at.c[1] AND at.c[3] AND ST_Contains(at.rectangle, pt.point)
 """
 
 # Ordered pairs of point rows with ST_Within(p1, p2, D) true. ST_Within compares
 # as many coordinates as the shorter text has, so texts with two or more numbers
 # meet on 2-D tiles, texts with one number on x tiles only, and a text of
-# separators only (no numbers) is within D of every row.
+# separators only (no numbers) is within D of every row. Two decoded coordinates
+# are compared before whole texts are, which leaves few texts to decode anew.
 SQL_DISTANCE_SELF_JOIN = """
 WITH p AS (
   SELECT point_id, point, hotgrid_coords(point) AS c FROM {points} WHERE point IS NOT NULL
@@ -246,7 +253,9 @@ WITH p AS (
   SELECT point_id, point, c, floor(least(greatest((c[0]) / {tile}, -1e15D), 1e15D)) AS tx FROM p WHERE size(c) >= 1
 )
 SELECT a.point_id AS left_point_id, b.point_id AS right_point_id
-FROM near a JOIN here b ON a.tx = b.tx AND a.ty = b.ty AND ST_Within(a.point, b.point, {d})
+FROM near a JOIN here b ON a.tx = b.tx AND a.ty = b.ty
+  AND (a.c[0] - b.c[0]) * (a.c[0] - b.c[0]) + (a.c[1] - b.c[1]) * (a.c[1] - b.c[1]) <= {pad} * {pad}
+  AND ST_Within(a.point, b.point, {d})
 UNION ALL
 SELECT a.point_id, b.point_id
 FROM (SELECT * FROM near_x WHERE size(c) = 1) a JOIN here_x b

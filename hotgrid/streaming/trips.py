@@ -7,8 +7,8 @@ batch: no file is read twice and none is skipped. Sinks are written per batch
 id (overwriting that batch's folder), so a batch replayed after a failure
 replaces its own output instead of adding to it.
 
-* :func:`start_zone_counts` keeps per-zone pickup counts (state: one row per
-  zone text) and publishes the full table each batch.
+* :func:`start_zone_counts` keeps per-zone pickup counts, one row per zone text,
+  and publishes the full table each batch.
 * :func:`start_cell_day_counts` counts on-time pickups per cell and date with a
   watermark that bounds state, and sets late records aside.
 * :func:`start_ingest` loads typed rows without replayed duplicates and
@@ -26,8 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hotgrid.functions.rows import keep_where
 from hotgrid.functions.text import finite
 from hotgrid.operators import cells as C
-from hotgrid.operators.joins import range_join
-from hotgrid.operators.zones import zone_texts
+from hotgrid.operators.zones import zone_counts
 from hotgrid.plans.cells import HOT_K, hot_cells
 from hotgrid.plans.trips import TYPED_COLUMNS, split_trips
 from hotgrid.sources.tables import TRIPS_SCHEMA, pickup_points, read_trips, with_pickup
@@ -70,23 +69,30 @@ def _batch_folder(root: str, batch_id: int) -> str:
 def start_zone_counts(
     trips: DataFrame, zones: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Per-zone pickup counts, any corner order, published to ``out_dir`` after each batch.
+    """Per-zone pickup counts, any corner order; :func:`current_zone_counts` reads them.
 
-    ``zones`` is the static zone table with decoded corners. Each arriving
-    pickup is matched to zone texts by a stream-static tiled range join; the
-    count per text (lines x pickups) is kept in state, however late the record.
+    ``zones`` is the static zone table with decoded corners. Each batch counts its own pickups, reduced to
+    locations first, and adds them to the totals that the batch before has written, however late a record is.
     """
-    pickups = pickup_points(trips).select("x", "y")
-    pairs = range_join(zone_texts(zones), pickups, corners="any")
-    counts = pairs.groupBy("rectangle").agg(F.sum("lines").cast("bigint").alias("count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        counts = zone_counts(zones, pickup_points(batch))
+        if batch_id:
+            before = batch.sparkSession.read.parquet(_batch_folder(out_dir, batch_id - 1))
+            counts = counts.union(before).groupBy("rectangle").agg(F.sum("count").alias("count"))
+        counts.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = trips.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _run(writer, available_now)
 
 
+def current_zone_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The totals written by the newest batch of :func:`start_zone_counts`."""
+    totals = spark.read.parquet(out_dir)
+    newest = totals.agg(F.max("batch_id")).first()[0]
+    return totals.where(F.col("batch_id") == F.lit(newest)).select("rectangle", "count")
+
+
 def start_cell_day_counts(
     trips: DataFrame, out_dir: str, checkpoint: str, grid: C.Grid = C.NYC, available_now: bool = True
 ) -> list[StreamingQuery]:

@@ -29,3 +29,13 @@ def test_future_pickups_and_late_files_lose_nothing(spark, out_dir):
     counts = {str(r.pickup_date): r.n for r in S.cell_day_counts(spark, f"{out_dir}/days").collect()}
     assert counts == {"2011-01-05": 4, "2031-01-05": 1}
     assert sorted(r.trip_id for r in S.ingested_trips(spark, f"{out_dir}/typed").collect()) == [1, 2, 3, 4]
+
+
+def test_late_and_unusable_records_are_set_aside(spark, out_dir):
+    land(spark, out_dir, 0, [(1, "2011-01-05 10:00:00", "2011-01-05 10:05:00"), (2, "noon", "2011-01-05 10:06:00"), (3, "2011-01-03 10:00:00", "2011-01-05 10:07:00")])
+    stream = lambda: S.trip_stream(spark, f"{out_dir}/in/*")
+    for query in [*S.start_cell_day_counts(stream(), f"{out_dir}/days", f"{out_dir}/days-state"), S.start_ingest(stream(), f"{out_dir}/typed", f"{out_dir}/typed-state")]:
+        query.awaitTermination()
+    assert [r.n for r in S.cell_day_counts(spark, f"{out_dir}/days").collect()] == [1]
+    assert [r.trip_id for r in spark.read.parquet(f"{out_dir}/days/late").collect()] == [3]
+    assert [r.trip_id for r in spark.read.parquet(f"{out_dir}/typed/quarantine").collect()] == [2]

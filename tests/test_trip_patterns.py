@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from statistics import median
 
 import pytest
+from made_tables import listed, save
 from pyspark.sql import functions as F
 
 from hotgrid.operators.components import components
@@ -18,17 +19,7 @@ from hotgrid.operators.stands import stands
 from hotgrid.operators.trends import mann_kendall
 from hotgrid.plans import cells, demand, loading, points, text_files, trips, zones
 from hotgrid.sources.sinks import write_csv
-from hotgrid.sources.tables import SCHEMAS, load_table, read_delimited_text
-
-
-def save(spark, folder, name, rows):
-    """Write a small table made up for a test; columns that a row leaves out are null."""
-    frame = spark.createDataFrame([tuple(row.get(f) for f in SCHEMAS[name].fieldNames()) for row in rows], SCHEMAS[name])
-    frame.write.parquet(f"{folder}/{name}.parquet")
-
-
-def listed(frame):
-    return sorted(map(tuple, frame.collect()), key=repr)
+from hotgrid.sources.tables import load_table, read_delimited_text
 
 
 def test_each_vendor_is_scored_alone(spark, small_tables, out_dir):

@@ -11,7 +11,7 @@ write range and distance queries directly in Spark SQL:
   used field does not decode.
 
 Both are SQL-bodied functions, so Catalyst inlines them as native expressions:
-they reach Parquet as pushed filters on typed columns and run in generated code.
+they need no Python. Each text is decoded once a call.
 A join written as ``JOIN ... ON ST_Contains(...)`` still plans as a nested loop;
 large joins should use :func:`hotgrid.operators.joins.range_join` and
 :func:`hotgrid.operators.joins.distance_join`, which key the join on grid tiles.
@@ -28,19 +28,14 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _number_sql(arg: str) -> str:
-    core = f"regexp_extract({arg}, {_sql_string(NUMBER_PATTERN)}, 1)"
-    value = f"CASE WHEN {core} != '' THEN try_cast({core} AS DOUBLE) END"
-    return f"CASE WHEN abs({value}) <= {MAX_DOUBLE!r} THEN {value} END"
-
-
 def _coords_sql(arg: str) -> str:
     trimmed = f"regexp_replace({arg}, '(,)+$', '')"
     parts = (
         f"CASE WHEN {arg} = '' THEN array('') WHEN {trimmed} = '' THEN CAST(array() AS ARRAY<STRING>) "
         f"ELSE split({trimmed}, ',', -1) END"
     )
-    return f"transform({parts}, f -> {_number_sql('f')})"
+    numbers = f"transform({parts}, f -> try_cast(regexp_extract(f, {_sql_string(NUMBER_PATTERN)}, 1) AS DOUBLE))"
+    return f"transform({numbers}, v -> CASE WHEN abs(v) <= {MAX_DOUBLE!r} THEN v END)"
 
 
 def register_sql_functions(spark: SparkSession) -> None:
@@ -58,30 +53,24 @@ def register_sql_functions(spark: SparkSession) -> None:
         """
         CREATE OR REPLACE TEMPORARY FUNCTION ST_Contains(rectangle STRING, point STRING)
         RETURNS BOOLEAN RETURN
-          CASE WHEN size(hotgrid_coords(rectangle)) >= 4 AND size(hotgrid_coords(point)) >= 2
-                AND NOT exists(slice(hotgrid_coords(rectangle), 1, 4), v -> v IS NULL)
-                AND NOT exists(slice(hotgrid_coords(point), 1, 2), v -> v IS NULL)
-          THEN hotgrid_coords(rectangle)[0] <= hotgrid_coords(point)[0]
-           AND hotgrid_coords(point)[0] <= hotgrid_coords(rectangle)[2]
-           AND hotgrid_coords(rectangle)[1] <= hotgrid_coords(point)[1]
-           AND hotgrid_coords(point)[1] <= hotgrid_coords(rectangle)[3]
-          END
+          transform(array(struct(hotgrid_coords(rectangle) AS r, hotgrid_coords(point) AS p)), t ->
+            CASE WHEN size(t.r) >= 4 AND size(t.p) >= 2
+                  AND NOT exists(slice(t.r, 1, 4), v -> v IS NULL) AND NOT exists(slice(t.p, 1, 2), v -> v IS NULL)
+            THEN t.r[0] <= t.p[0] AND t.p[0] <= t.r[2] AND t.r[1] <= t.p[1] AND t.p[1] <= t.r[3]
+            END)[0]
         """
     )
     spark.sql(
         """
         CREATE OR REPLACE TEMPORARY FUNCTION ST_Within(p1 STRING, p2 STRING, d DOUBLE)
         RETURNS BOOLEAN RETURN
-          CASE
-            WHEN p1 IS NULL OR p2 IS NULL OR d IS NULL THEN NULL
-            WHEN exists(slice(hotgrid_coords(p1), 1, least(size(hotgrid_coords(p1)), size(hotgrid_coords(p2)))),
-                        v -> v IS NULL)
-              OR exists(slice(hotgrid_coords(p2), 1, least(size(hotgrid_coords(p1)), size(hotgrid_coords(p2)))),
-                        v -> v IS NULL)
-            THEN NULL
-            ELSE sqrt(aggregate(
-                   zip_with(hotgrid_coords(p1), hotgrid_coords(p2), (a, b) -> (a - b) * (a - b)),
-                   0D, (acc, q) -> acc + coalesce(q, 0D))) <= d
-          END
+          transform(array(struct(hotgrid_coords(p1) AS a, hotgrid_coords(p2) AS b)), t ->
+            CASE
+              WHEN p1 IS NULL OR p2 IS NULL OR d IS NULL THEN NULL
+              WHEN exists(slice(t.a, 1, least(size(t.a), size(t.b))), v -> v IS NULL)
+                OR exists(slice(t.b, 1, least(size(t.a), size(t.b))), v -> v IS NULL)
+              THEN NULL
+              ELSE sqrt(aggregate(zip_with(t.a, t.b, (x, y) -> (x - y) * (x - y)), 0D, (sum, q) -> sum + coalesce(q, 0D))) <= d
+            END)[0]
         """
     )

@@ -234,9 +234,10 @@ FROM at JOIN pt ON at.edge = pt.edge AND at.tx = pt.tx AND at.ty = pt.ty
 # meet on 2-D tiles, texts with one number on x tiles only, and a text of
 # separators only (no numbers) is within D of every row. Two decoded coordinates
 # are compared before whole texts are, which leaves few texts to decode anew.
+SQL_DECODED_POINTS = "SELECT point_id, point, hotgrid_coords(point) AS c FROM {points} WHERE point IS NOT NULL"
 SQL_DISTANCE_SELF_JOIN = """
 WITH p AS (
-  SELECT point_id, point, hotgrid_coords(point) AS c FROM {points} WHERE point IS NOT NULL
+  SELECT * FROM {decoded}
 ), near AS (
   SELECT point_id, point, c, tx, ty FROM p
   LATERAL VIEW explode(sequence(floor(least(greatest((c[0] - {pad}) / {tile}, -1e15D), 1e15D)), floor(least(greatest((c[0] + {pad}) / {tile}, -1e15D), 1e15D)))) t1 AS tx
@@ -308,7 +309,9 @@ def sql_distance_join(spark: SparkSession, tables_dir: str, d: float = SELF_JOIN
         .replace("{pad}", repr(pad) + "D")
         .replace("{d}", repr(float(d)) + "D")
     )
-    return spark.sql(query, points=_points_table(spark, tables_dir))
+    # Every branch reads the decoded points, so they are decoded once and written.
+    decoded = cut_lineage(spark.sql(SQL_DECODED_POINTS, points=_points_table(spark, tables_dir)))
+    return spark.sql(query, decoded=decoded)
 
 
 def nearest_points(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:

@@ -9,6 +9,7 @@ import os
 import duckdb
 import pytest
 
+from hotgrid.functions.sql import register_sql_functions
 from hotgrid.plans import cells, points, requests, trips, zones
 from hotgrid.plans.reference import reference_sql
 
@@ -131,6 +132,16 @@ def test_sql_forms_equal_operators(spark, small_tables):
     assert sql_pairs == ids(points.distance_self_join(spark, small_tables), "left_point_id", "right_point_id")
 
 
+def test_sql_functions_on_texts(spark):
+    register_sql_functions(spark)
+    calls = {
+        "ST_Within('1', '4,9', 3)": True, "ST_Within('1,1', '4,5', 5)": True, "ST_Within('1,1', '4,5', 4.9)": False, "ST_Within('1,x', '4,5', 9)": None,
+        "ST_Within(NULL, '1', 1)": None, "ST_Within('1', '4,x', 3)": True, "ST_Contains('0,0,2,2', '2,0')": True, "ST_Contains('2,2,0,0', '1,1')": False,
+        "ST_Contains('0,0,2', '1,1')": None, "ST_Contains('0,0,2,2', '1,')": None,
+    }
+    assert list(spark.sql("SELECT " + ", ".join(calls)).first()) == list(calls.values())
+
+
 def test_requests(spark, small_tables, out_dir):
     result = {r["request_id"]: r for r in requests.run_requests(spark, small_tables, out_dir).collect()}
     matches = requests.request_matches(spark, small_tables).groupBy("request_id").count().collect()

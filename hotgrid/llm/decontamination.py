@@ -96,7 +96,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None
             continue
         earlier = cut_lineage(found.withColumnsRenamed({"hit_words": "earlier words", "hit_items": "earlier items"}))
         found = map_texts(earlier, HITS, compute)
-        merged = {f"hit_{x}": F.array_union(f"hit_{x}", F.col(f"earlier {x}")) for x in ("words", "items")}
+        merged = {f"hit_{x}": F.array_sort(F.array_union(f"hit_{x}", F.col(f"earlier {x}"))) for x in ("words", "items")}
         found = with_results(found, merged).drop("earlier words", "earlier items")
     return found if keep is None else found.select(*keep, "n_words", "hit_words", "hit_items")
 

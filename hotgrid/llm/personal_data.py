@@ -24,8 +24,11 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Any other identifier: six or more digits and capitals with single blanks, dots or dashes between.
-IDENTIFIER = r"(?<![A-Za-z0-9+.@-])[A-Z]{0,4}+[0-9](?:[\x20.-]?[0-9A-Z]){5,33}+(?![A-Za-z0-9@])"
+#: Any other identifier: six or more digits and capitals with single blanks, dots or dashes between groups. A group that goes on in
+#: other letters is the next word and no part of it. Where capitals run on for too long, only groups with a digit count.
+_NEXT = (r"[0-9A-Z]++(?![\p{L}\p{M}@])", r"[A-Z]*+[0-9][0-9A-Z]*+(?![\p{L}\p{M}@])")
+_GROUPS = "|".join(rf"(?:(?:[\x20.-](?={group}))?[0-9A-Z]){{5,33}}+(?![\p{{L}}\p{{M}}0-9@])" for group in _NEXT)
+IDENTIFIER = rf"(?<![A-Za-z0-9+.@-])[A-Z]{{0,4}}+[0-9](?:{_GROUPS})"
 #: Short patterns; texts without a match have none of the form.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]", "other": r"[0-9][\x20.-]?[0-9A-Z]"}
 STEPS = 3

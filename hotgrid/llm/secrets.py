@@ -1,13 +1,14 @@
 """Find secrets in texts: known forms, and strings that stay novel beside their surroundings.
 
 Passwords and tokens that are assigned, access keys and long hexadecimal strings are found by their form. Other strings
-near a sensitive word are measured: a zstandard compressor is primed with the text around the string and
+with a sensitive word in the text around them are measured: a zstandard compressor is primed with that text and
 with common identifiers, and a string that it can't shorten is reported as novel.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,8 +23,11 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = r"auth|bearer|credential|passphrase|passw|private|pwd|secret|session|signature|token|(?:access|api|encryption|signing)[ _-]?key"
-#: A string of 16 or more characters within 24 characters after a sensitive word.
-CANDIDATE = re.compile(rf"(?:{SENSITIVE})[^\n]{{0,24}}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{{16,}})", re.ASCII | re.IGNORECASE)
+SENSITIVE_WORD = re.compile(SENSITIVE, re.IGNORECASE)
+#: A string of 16 or more characters; the last line of an encoded key belongs to the one before it, however short.
+STRING = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}(?:\s{1,40}[A-Za-z0-9+/]{1,76}={0,2}(?=\s{1,40}-----END))?")
+#: What stands between the lines of one string that is wrapped.
+BETWEEN_LINES = " \t\r\n\\\"'+,"
 #: Texts without any of these have no secrets.
 HINT = rf"(?i:{SENSITIVE}|passwd|api_?key)|AKIA|[0-9a-f]{{24}}"
 #: Identifiers that are common in code and configuration.
@@ -34,6 +38,7 @@ IDENTIFIERS = """
     production properties public_key refresh_token repository request response secret_key security serialization
     service_account session signature subscription timestamp transaction username validation version
 """.split()
+#: Characters before and after a string that count as the text around it.
 AROUND = 256
 #: Compressed bytes that a novel string costs for each of its characters, at least.
 NOVELTY = 0.7
@@ -53,10 +58,20 @@ def secret_spans(text: str) -> Iterator[tuple[int, int, str]]:
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     yield from found
-    for m in CANDIDATE.finditer(text):
-        start, end = m.span(1)
-        mixed = re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1])
-        if mixed and not any(a < end and start < b for a, b, _ in found) and novelty(text, start, end) >= NOVELTY:
+    known = bytearray(len(text))
+    for start, end, _ in found:
+        known[start:end] = b"\1" * (end - start)
+    words = [m.start() for m in SENSITIVE_WORD.finditer(text)]
+    wrapped = -AROUND
+    for m in STRING.finditer(text):
+        start, end = m.span()
+        near = bisect_left(words, start - AROUND) < bisect_left(words, end + AROUND)
+        # Further lines of a long key are as sensitive as its first one.
+        if not near and (start - wrapped > AROUND or text[wrapped:start].strip(BETWEEN_LINES)):
+            continue
+        wrapped = end
+        mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
+        if mixed and known.find(1, start, end) < 0 and novelty(text, start, end) >= NOVELTY:
             yield start, end, "novel"
 
 

@@ -3,7 +3,7 @@
 E-mail and IP addresses, card and phone numbers are found by their form and are the seeds. The two words
 before a seed are a pattern. Patterns and the identifiers they introduce form a graph on which trust spreads: a pattern is
 as good as what follows it, an identifier as good as its best pattern. Identifiers of no known form that follow a trusted
-pattern are reported too.
+pattern are reported too, and are seeds in turn for as long as this brings up new patterns.
 """
 
 from __future__ import annotations
@@ -75,20 +75,42 @@ def known_forms(text: Column) -> dict[str, Column]:
     return {kind: F.filter(_matches(text, pattern, HINTS[kind]), lambda span: _is_valid(kind, span["value"])) for kind, pattern in FORMS.items()}
 
 
+def _score(trust: DataFrame) -> DataFrame:
+    """How good each pattern is, and its number of seeds."""
+    return trust.groupBy("before").agg((F.sum("trust") / (F.count("*") + 1)).alias("good"), F.sum(F.col("seed").cast("int")).alias("seeds"))
+
+
+def _spread_trust(links: DataFrame) -> DataFrame:
+    """Trusted patterns, given rows (before, value, seed, sure); `sure` identifiers are fully trusted."""
+    trust = links.withColumn("trust", F.col("sure").cast("double"))
+    for _ in range(STEPS - 1):
+        best = links.join(_score(trust).where("seeds > 0"), "before").groupBy("value").agg(F.max("good").alias("best"))
+        trust = cut_lineage(links.join(best, "value", "left").withColumn("trust", F.when(F.col("sure"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))).drop("best"))
+    return cut_lineage(_score(trust).where((F.col("seeds") >= LEAST_SEEDS) & (F.col("good") >= LEAST_TRUST)).select("before"))
+
+
 def trusted_patterns(facts: DataFrame) -> DataFrame:
     """Patterns (before) that introduce many seeds and hardly anything else.
 
     `facts` has (before, value, seed) for every identifier. Equal ones are counted once, so copied texts add no trust.
+    An identifier becomes a seed once half of the patterns before it are trusted; dates and the like, which stand
+    anywhere, thus don't. What looks like many such seeds of the same pattern is trusted as they are, as most
+    identifiers occur only once.
     """
     links = cut_lineage(facts.where("before != ''").groupBy("before", "value").agg(F.max("seed").alias("seed")))
-    trust = links.select("before", "value", F.col("seed").cast("double").alias("trust"), "seed")
-    for _ in range(STEPS):
-        patterns = trust.groupBy("before").agg((F.sum("trust") / (F.count("*") + 1)).alias("good"), F.sum(F.col("seed").cast("int")).alias("seeds"))
-        best = links.join(patterns.where("seeds > 0"), "before").groupBy("value").agg(F.max("good").alias("best"))
-        trust = cut_lineage(
-            links.join(best, "value", "left").select("before", "value", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("trust"), "seed")
-        )
-    return patterns.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("good") >= LEAST_TRUST)).select("before")
+    patterns = _spread_trust(links.withColumn("sure", F.col("seed")))
+    shape = F.regexp_replace(F.regexp_replace("value", "[0-9]", "9"), "[A-Z]", "A")
+    n_found = 0
+    while True:
+        unseen = links.where("not seed").join(patterns.withColumn("trusted", F.lit(1)), "before", "left")
+        found = cut_lineage(unseen.groupBy("value").agg((2 * F.count("trusted") >= F.count("*")).alias("found")).where("found"))
+        n_before, n_found = n_found, found.count()
+        if n_found == n_before:
+            return patterns
+        grown = links.join(found, "value", "left").select("before", "value", (F.col("seed") | F.col("found").isNotNull()).alias("seed"), "found", shape.alias("shape"))
+        alike = grown.groupBy("before", "shape").agg((F.count("found") >= LEAST_SEEDS).alias("alike")).where("alike")
+        sure = F.col("seed") | F.col("alike").isNotNull()
+        patterns = _spread_trust(cut_lineage(grown.join(alike, ["before", "shape"], "left").select("before", "value", "seed", sure.alias("sure"))))
 
 
 def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:

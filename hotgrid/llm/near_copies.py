@@ -149,8 +149,9 @@ def _clusters(sketches: DataFrame) -> DataFrame:
 
 def _member_sets(docs: DataFrame, sketches: DataFrame, clusters: DataFrame) -> DataFrame:
     """Rows (root, node, size, members) with the shingles of each text in a cluster, read anew from one document each."""
-    firsts = sketches.join(clusters, "node").groupBy("root", "node").agg(F.min("id").alias("id"))
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("id"), "text").join(firsts, "id")
+    # Documents are told apart by their whole rows, as many may have no id.
+    firsts = sketches.join(clusters, "node").groupBy("root", "node").agg(F.min("row").alias("row"))
+    texts = docs.select(row_hash(docs).alias("row"), "text").join(firsts, "row")
 
     def sets(texts: pa.Array) -> list[pa.Array]:
         found = list(shingle_sets(texts))

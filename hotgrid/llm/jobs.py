@@ -1,21 +1,26 @@
-"""Jobs over the documents table: each applies one operator to every whole text and reports its result by document."""
+"""Jobs over the documents and embeddings tables: each applies one operator to every whole row and reports its result."""
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.llm import (
     decontamination,
+    filter_audit,
     fingerprints,
     language,
     language_model,
     mixing,
     near_copies,
+    nearest_vectors,
     personal_data,
     secrets,
     sharding,
     toxicity,
+    vector_clusters,
 )
 from hotgrid.session import cut_lineage
 
@@ -120,3 +125,28 @@ def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
     model = language_model.train(docs.where("not held_out").select("text"))
     return language_model.score(docs, model, keep=["doc_id", "held_out"])
+
+
+def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding, by inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, neighbours=20)
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, with its distance, the sums of distances, and a checksum of its centroid."""
+    found = vector_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    inertia = {row[0]: row[1] for row in found.vectors.groupBy("cluster").agg(F.sum("distance")).collect()}
+    checksums = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    about = F.array(*(F.struct(F.lit(inertia.get(i, 0)).cast("bigint").alias("inertia"), F.lit(c).alias("checksum")) for i, c in enumerate(checksums or [""])))
+    own = F.get(about, F.col("cluster"))
+    return found.vectors.select(
+        "vec_id", "cluster", "distance", own["inertia"].alias("cluster_inertia"), F.lit(sum(inertia.values())).cast("bigint").alias("inertia"),
+        own["checksum"].alias("centroid_sha256"),
+    )
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, by language."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit_filters(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part")), labels)

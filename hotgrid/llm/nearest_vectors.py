@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +99,7 @@ class Best:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 3, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(components: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of the candidates of every batch, and of the queries among them; vectors of one length share a block."""
     for batch in batches:
         ids, query = batch["id"].to_numpy(), batch["query"].to_numpy(zero_copy_only=False)
@@ -107,7 +108,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, first = vectors.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
         for size in np.unique(sizes):
             of_size = np.flatnonzero(sizes == size)
-            step = max(BLOCK // int(size), 1)
+            step = max(components // int(size), 1)
             for i in range(0, len(of_size), step):
                 rows = of_size[i : i + step]
                 for asked in (False, True):
@@ -139,7 +140,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = 20,
     # At least a strip for each core, unless its candidates would fit one block.
     strips = max(-(-amount[0] // STRIP_CANDIDATES), min(-(-cores // groups), amount[0] // 1024), 1)
 
-    blocks = rows.mapInArrow(_pack, _BLOCKS)
+    blocks = rows.mapInArrow(partial(_pack, BLOCK), _BLOCKS)
     every = {True: F.sequence(F.lit(0), F.lit(strips - 1)), False: F.sequence(F.lit(0), F.lit(groups - 1))}
     spread = blocks.withColumn("other", F.explode(F.when(F.col("query"), every[True]).otherwise(every[False])))
     own = F.pmod(F.xxhash64("seed", "query"), F.when(F.col("query"), groups).otherwise(strips)).cast("int")

@@ -2,12 +2,10 @@
 
 Counting pairs never needs the pairs themselves at row level: points are first
 reduced to distinct locations with a multiplicity ``m`` (a partial
-aggregation), locations are joined on grid tiles, and each matching location
-pair contributes ``m_a * m_b``. Repeated rows and dense spots therefore cost one
-row each in the join.
+aggregation), and each pair of close locations contributes ``m_a * m_b``. Exact
+counts multiply whole blocks of locations (:mod:`hotgrid.operators.pair_tree`).
 
-:func:`estimate_pair_count` goes further for large radii, where even the
-location pairs grow quadratically with density: it bins locations into cells of
+:func:`estimate_pair_count` needs less still: it bins locations into cells of
 edge ``d / k`` and weights each pair of cells by the probability that two points
 spread uniformly over them lie within ``d``. Its work depends on the number of
 occupied cells and on ``k``, not on how many pairs exist.
@@ -22,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.operators.joins import distance_join, prefixed, tile_index
+from hotgrid.operators.pair_tree import count_close_pairs
 from hotgrid.session import cut_lineage
 
 
@@ -30,32 +29,11 @@ def locations(points: DataFrame) -> DataFrame:
     return points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("m"))
 
 
-def pair_counts(left: DataFrame, right: DataFrame, radii: list[float]) -> DataFrame:
-    """Ordered row pairs within each radius: one row (d, pairs) per radius with any pair.
-
-    ``left`` and ``right`` carry x, y; both may be the same table.
-    """
-    if left is right:
-        # A self-join reads its (small, aggregated) locations once.
-        locs = cut_lineage(locations(left))
-        return location_pair_counts(locs, locs, radii)
-    return location_pair_counts(locations(left), locations(right), radii)
-
-
-def location_pair_counts(left: DataFrame, right: DataFrame, radii: list[float]) -> DataFrame:
-    """As :func:`pair_counts`, for locations already reduced to (x, y, m)."""
-    a, b = prefixed(left, "a_"), prefixed(right, "b_")
-    joined = distance_join(
-        a, b, radii, left_coords=("a_x", "a_y"), right_coords=("b_x", "b_y"), distance_col=None, radius_col="d"
-    )
-    return joined.groupBy("d").agg(F.sum(F.col("a_m") * F.col("b_m")).cast("bigint").alias("pairs"))
-
-
-def pair_count(left: DataFrame, right: DataFrame, d: float) -> DataFrame:
-    """One-row frame ``count``: ordered row pairs within ``d`` (0 for a negative radius)."""
-    counts = pair_counts(left, right, [d])
-    total = counts.agg(F.sum("pairs").alias("count"))
-    return total.select(F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
+def pair_count(points: DataFrame, d: float) -> DataFrame:
+    """One-row frame ``count``: ordered row pairs within ``d`` (0 for a negative radius), at any radius exact."""
+    placed = locations(points.select("x", "y")).withColumn("set", F.lit(""))
+    counts = count_close_pairs(cut_lineage(placed), points.sparkSession.range(1).select(F.lit(float(d)).alias("d")))
+    return counts.agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("count"))
 
 
 def neighbor_counts(points: DataFrame, d: float, key: str = "point_id") -> DataFrame:

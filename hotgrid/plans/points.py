@@ -10,6 +10,8 @@ the count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from hotgrid.operators.joins import distance_join as join_by_distance
 from hotgrid.operators.joins import distance_tile, prefixed
 from hotgrid.operators.joins import range_join as join_by_rectangle
 from hotgrid.operators.nearest import nearest_places
+from hotgrid.operators.pair_tree import count_close_pairs
 from hotgrid.operators.proximity import estimate_pair_count, neighbor_counts as count_neighbors, pair_count
 from hotgrid.session import cut_lineage
 from hotgrid.sources.sinks import output_root, write_count_report
@@ -35,6 +38,7 @@ DEFAULT_DISTANCE = 0.02
 SELF_JOIN_DISTANCE = 0.001
 PICKUP_JOIN_DISTANCE = 0.0005
 ESTIMATE_DISTANCE = 0.05
+CLUSTERING_DISTANCES = (0.001, 0.01, 0.1, 1.0, 10.0)
 
 
 def read_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,6 +119,29 @@ def neighbor_counts(spark: SparkSession, tables_dir: str, d: float = SELF_JOIN_D
     return count_neighbors(read_locations(spark, tables_dir, "point_id"), d)
 
 
+def site_clustering(spark: SparkSession, tables_dir: str, distances: Sequence[float] = CLUSTERING_DISTANCES) -> DataFrame:
+    """How close sites of each category stand beside sites in general, at every distance: category, distance, pairs, ratio.
+
+    Pairs are those of two different sites (point ids), their order ignored, and are counted exactly. The ratio is the
+    category's share of close pairs over that of all sites; above 1 its sites stand together.
+    """
+    sites = point_locations(load_table(spark, tables_dir, "points"), "point_id", "category").dropDuplicates(["point_id"])
+    # Every site counts in the set of all sites, named by an empty text, and in that of its category.
+    sets = F.array_compact(F.array(F.lit(""), F.concat(F.lit("="), "category")))
+    placed = cut_lineage(sites.select("x", "y", F.explode(sets).alias("set")).groupBy("set", "x", "y").agg(F.count("*").alias("m")))
+    radii = spark.createDataFrame([(float(d),) for d in distances], "d double")
+    sizes = placed.groupBy("set").agg(F.sum("m").alias("n"))
+    close = count_close_pairs(placed, radii)
+    # At most a row for each category and distance; a site's pair with itself is taken off before halving.
+    counted = sizes.join(F.broadcast(radii)).join(close, ["set", "d"], "left")
+    halves = {"pairs": F.expr("(coalesce(pairs, n) - n) div 2"), "possible": F.expr("n * (n - 1) div 2")}
+    counted = cut_lineage(counted.withColumns(halves))
+    share = F.try_divide(F.col("pairs").cast("double"), F.col("possible").cast("double"))
+    of_all = counted.where("set = ''").select("d", share.alias("general"))
+    kinds = counted.where("set != ''").join(F.broadcast(of_all), "d")
+    return kinds.select(F.substring("set", 2, 1 << 30).alias("category"), F.col("d").alias("distance"), "pairs", F.try_divide(share, F.col("general")).alias("ratio"))
+
+
 def approx_distance_join_count(spark: SparkSession, tables_dir: str, d: float = ESTIMATE_DISTANCE) -> DataFrame:
     """Estimated ordered pairs of point rows within a large distance d, without building pairs."""
     return estimate_pair_count(read_locations(spark, tables_dir), d)
@@ -183,8 +210,7 @@ def distance_join_report(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Count ordered pairs of point rows within d (self pairs included) and write the report."""
-    pts = read_points(spark, tables_dir)
-    return _report(spark, pair_count(pts, pts, d), name, out_dir, "distance_join_report")
+    return _report(spark, pair_count(read_locations(spark, tables_dir), d), name, out_dir, "distance_join_report")
 
 
 # ---------------------------------------------------------------------------

@@ -4,29 +4,25 @@ Each requests row names a task (rangequery, distancequery, rangejoinquery or
 distancejoinquery, any letter case) and its parameters as text. All requests
 are answered together: the single-location requests become probe rectangles
 in one tiled range join against the points, the range-join requests share one
-join count, and the distance-join requests are counted in one plan with one
-tile size per distinct radius. Invalid requests are recorded, not raised.
+join count, and the distance-join requests are counted together by a tree of
+counts, exactly at any radius. Invalid requests are recorded, not raised.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.functions.text import MAX_DOUBLE, coordinate, finite, parse_number
 from hotgrid.operators.filters import euclidean
 from hotgrid.operators.joins import range_join
-from hotgrid.operators.proximity import location_pair_counts
+from hotgrid.operators.pair_tree import count_close_pairs
 from hotgrid.plans.points import containment_count
 from hotgrid.session import cut_lineage
 from hotgrid.sources.sinks import output_root, write_parquet
 from hotgrid.sources.tables import load_table, point_locations, read_rectangles
 
 TASKS = ("rangequery", "distancequery", "rangejoinquery", "distancejoinquery")
-# Distance-join radii that one join handles; more take several joins.
-RADII_PER_JOIN = 200
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -99,12 +95,8 @@ def run_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     areas = read_rectangles(load_table(spark, tables_dir, "areas"))
     join_total = containment_count(areas, locs).select(F.col("count").alias("range_join_count"))
 
-    radii_rows = (
-        parsed.where((F.col("status") == "ok") & (F.col("kind") == "distancejoinquery")).select("d").distinct()
-    )
-    radii = sorted(r["d"] for r in radii_rows.collect())
-    parts = [radii[i : i + RADII_PER_JOIN] for i in range(0, len(radii), RADII_PER_JOIN)] or [[]]
-    pair_table = reduce(DataFrame.union, (location_pair_counts(locs, locs, part) for part in parts)).withColumnRenamed("pairs", "pair_count")
+    radii = parsed.where((F.col("status") == "ok") & (F.col("kind") == "distancejoinquery")).select("d").distinct()
+    pair_table = count_close_pairs(locs.withColumn("set", F.lit("")), radii).select("d", F.col("pairs").alias("pair_count"))
 
     result = (
         parsed.join(single, "request_id", "left")

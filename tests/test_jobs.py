@@ -26,6 +26,7 @@ CHECKED = [
     ("distance_self_join", points.distance_self_join),
     ("hot_zone_counts", zones.hot_zone_counts),
     ("area_point_counts", points.area_point_counts),
+    ("site_clustering", points.site_clustering),
 ]
 
 
@@ -162,7 +163,7 @@ def test_estimate_close_to_exact(spark, small_tables):
     from hotgrid.sources.tables import load_table, read_points
 
     pts = read_points(load_table(spark, small_tables, "points"))
-    exact = pair_count(pts, pts, 0.05).first()["count"]
+    exact = pair_count(pts, 0.05).first()["count"]
     estimate = points.approx_distance_join_count(spark, small_tables).first()["pairs"]
     assert abs(estimate - exact) / exact < 0.05
 

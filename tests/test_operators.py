@@ -193,7 +193,7 @@ def test_distance_join_equals_all_pairs_without_broadcast(spark):
 def test_pair_counts_and_neighbors(spark):
     coords = [(0, 0), (0, 0), (0.0005, 0), (5, 5)]
     p = points_df(spark, coords).withColumn("point_id", F.col("id"))
-    assert pair_count(p, p, 0.001).first()["count"] == 10
+    assert pair_count(p, 0.001).first()["count"] == 10
     got = {r["point_id"]: r["neighbors"] for r in neighbor_counts(p, 0.001).collect()}
     assert got == {0: 3, 1: 3, 2: 3, 3: 1}
 
@@ -205,7 +205,7 @@ def test_pair_estimate_is_close(spark):
         cx, cy = rng.uniform(0, 5), rng.uniform(0, 5)
         coords += [(cx + rng.gauss(0, 0.03), cy + rng.gauss(0, 0.03)) for _ in range(40)]
     p = points_df(spark, coords)
-    exact = pair_count(p, p, 0.05).first()["count"]
+    exact = pair_count(p, 0.05).first()["count"]
     estimate = estimate_pair_count(p, 0.05).first()["pairs"]
     assert abs(estimate - exact) / exact < 0.05
 

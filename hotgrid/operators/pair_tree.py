@@ -24,7 +24,7 @@ from hotgrid.operators.joins import prefixed
 from hotgrid.session import cut_lineage
 
 #: Locations of a block, and blocks of a page.
-BLOCK, PAGE = 1024, 64
+BLOCK, PAGE = 256, 256
 #: Pages of a group are dealt into so many hands, and every hand meets every other in a task of its own.
 HANDS = 8
 _BOX = ["x1", "y1", "x2", "y2"]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hotgrid.operators import cells as C
 from hotgrid.operators.ranking import rank_all, score_order, top_k, top_k_per_group
 from hotgrid.operators.regions import connected_regions
+from hotgrid.operators.significance import step_up, upper_tail
 from hotgrid.operators.trends import mann_kendall
 from hotgrid.session import cut_lineage
 from hotgrid.sources.sinks import output_root, write_csv
@@ -95,6 +96,16 @@ def hot_cells_with_scores(spark: SparkSession, tables_dir: str, grid: C.Grid = C
     return hot_cells(gi_star(spark, tables_dir, grid), k)
 
 
+def significant_hot_cells(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC, false_finds: float = 0.05) -> DataFrame:
+    """Cells of the grid that are hot beyond chance although all are tested: x, y, z, n, g, p.
+
+    p is the chance of so high a score, or a higher one, in a cell like any other. At most the given share of the cells returned is
+    expected to be there by chance.
+    """
+    scored = gi_star_all_cells(spark, tables_dir, grid).where("g is not null").withColumn("p", upper_tail(F.col("g")))
+    return step_up(scored, "p", grid.cells, false_finds, ["x", "y", "z"])
+
+
 def cold_cells(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC, k: int = HOT_K) -> DataFrame:
     """The k occupied cells with the lowest (non-NULL) Gi* score."""
     scored = gi_star(spark, tables_dir, grid).where(F.col("g").isNotNull()).select("x", "y", "z", "g")

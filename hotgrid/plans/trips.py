@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from hotgrid.functions.rows import keep_where
 from hotgrid.functions.text import coordinate, parse_pickup_time, strip_parentheses
 from hotgrid.operators import cells as C
+from hotgrid.operators.nearby import latest_nearby
 from hotgrid.sources.sinks import output_root, write_parquet
 from hotgrid.sources.tables import load_table, pickup_days as days_of_pickups
 from hotgrid.sources.tables import read_trips as decode_trips
-from hotgrid.sources.tables import trip_outcome, with_pickup
+from hotgrid.sources.tables import read_points, trip_outcome, with_pickup
 
 TYPED_COLUMNS = [
     "trip_id",
@@ -119,3 +120,18 @@ def trip_flows(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC) -> Da
     seconds = F.expr("CAST(CAST(to_ts - from_ts AS INTERVAL SECOND) AS BIGINT)")
     counts = moved.groupBy(*places, seconds.alias("seconds")).agg(F.count("*").alias("n"))
     return counts.groupBy(*places).agg(F.sum("n").alias("trips"), F.percentile("seconds", 0.5, F.col("n")).alias("median_seconds"))
+
+
+def last_observation_nearby(spark: SparkSession, tables_dir: str, km: float = 1.0) -> DataFrame:
+    """The latest site observation made within a kilometre before each trip's pickup, nulls where there is none.
+
+    Returns trip_id, point_id, category, observed_at and distance_km, along a great circle. Copies of trips and sites count once.
+    """
+    pickups = decode_trips(load_table(spark, tables_dir, "trips")).dropDuplicates(["trip_id"]).withColumnRenamed("trip_id", "id")
+    sites = read_points(load_table(spark, tables_dir, "points")).dropDuplicates(["point_id"])
+    sites = sites.select(F.col("point_id").alias("event_id"), "observed_at", "category", "x", "y")
+    seen = F.col("found")
+    return latest_nearby(pickups, sites, km).select(
+        F.col("id").alias("trip_id"), seen["event_id"].alias("point_id"), seen["category"].alias("category"), seen["observed_at"].alias("observed_at"),
+        seen["distance_km"].alias("distance_km"),
+    )

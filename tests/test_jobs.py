@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from hotgrid.functions.sql import register_sql_functions
-from hotgrid.plans import cells, points, requests, trips, zones
+from hotgrid.plans import cells, demand, points, requests, trips, zones
 from hotgrid.plans.reference import reference_sql
 
 TABLES = ["trips", "zones", "areas", "points", "requests", "grids"]
@@ -27,6 +27,8 @@ CHECKED = [
     ("hot_zone_counts", zones.hot_zone_counts),
     ("area_point_counts", points.area_point_counts),
     ("site_clustering", points.site_clustering),
+    ("last_observation_nearby", trips.last_observation_nearby),
+    ("cabs_needed", demand.cabs_needed),
 ]
 
 

@@ -59,9 +59,11 @@ def label(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("+"), source.cast("string")), F.lit("-"))
 
 
-def rank_rows(rows: DataFrame, group: list[str], bucket: list[str], order: list[str], name: str) -> DataFrame:
+def rank_rows(rows: DataFrame, group: list[str], bucket: list[str], order: list[str], name: str, counted: str = "1") -> DataFrame:
     """Number the rows of each group from 0 by (bucket, order), and add the group's row count as `<name>_of`.
 
+    Rows where the SQL expression `counted` is 0 instead of 1 take no number: they share that of the row before them.
+
     Only buckets are ever sorted together: their counts are summed up before them, so a group that
     holds a large share of all rows is still ranked by many tasks. None of the columns may be null.
     """
@@ -69,10 +71,10 @@ def rank_rows(rows: DataFrame, group: list[str], bucket: list[str], order: list[
     whole = Window.partitionBy(*group)
     counts = (
         rows.groupBy(*keys)
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum(F.expr(counted)).alias("n"))
         .withColumn("before", F.sum("n").over(whole.orderBy(*bucket).rowsBetween(Window.unboundedPreceding, 0)) - F.col("n"))
         .withColumn(f"{name}_of", F.sum("n").over(whole))
         .drop("n")
     )
     within = Window.partitionBy(*keys).orderBy(*order)
-    return rows.join(counts, keys).withColumn(name, F.col("before") + F.row_number().over(within) - 1).drop("before")
+    return rows.join(counts, keys).withColumn(name, F.col("before") + F.sum(F.expr(counted)).over(within.rowsBetween(Window.unboundedPreceding, 0)) - 1).drop("before")

@@ -55,7 +55,7 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select(
         "doc_id", "source", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
     )
-    placed = sharding.assign_shards(cut_lineage(docs))
+    placed = sharding.assign_shards(cut_lineage(docs), same=F.col("text_crc32"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

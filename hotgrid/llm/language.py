@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,17 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.llm.columns import WORD, map_texts, with_results
-from hotgrid.llm.wordhash import LOWER, Words, byte_sums, mix, slices, span_hashes
+from hotgrid.llm.columns import WORD, column, map_texts, with_results
+from hotgrid.llm.wordhash import Words, byte_sums, mix, slices, span_hashes
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 LONGEST_PIECE = 8
-#: Longer words are cut here, so that no probability gets too small for a float.
-LONGEST_RUN = 24
+#: Words beyond this many bytes are summed in runs of that length, so that one endless word doesn't hold up the others.
+LONGEST_RUN = 4096
 #: Documents that a model is trained on: about so many for each language.
 SAMPLE = 400
 STEPS = 4
 UNKNOWN = "und"
+#: The share of all languages' probability that the likeliest one needs for a text to count as written in it.
+CERTAIN = 0.5
 
 
 def read_pieces(path: str | None = None) -> list[bytes]:
@@ -63,56 +66,73 @@ class Pieces:
 
 
 class Lattice:
-    """All segmentations of some words, given by their bytes: runs of up to 24 bytes in order of length."""
+    """All segmentations of some words, given by their bytes, in order of length.
+
+    The summed probability up to a byte is held as its ratio to that up to the byte before, which neither grows nor
+    shrinks with the length of a word.
+    """
 
     def __init__(self, pieces: Pieces, data: np.ndarray, start: np.ndarray, end: np.ndarray):
         size = end - start + 1
         offset = np.cumsum(size) - size
         inside = np.arange(size.sum()) - np.repeat(offset, size)
-        stream = np.where(inside == 0, 0x20, LOWER[data[np.maximum(np.repeat(start, size) + inside - 1, 0)]]).astype(np.uint8)
+        stream = np.where(inside == 0, 0x20, data[np.maximum(np.repeat(start, size) + inside - 1, 0)]).astype(np.uint8)
         runs = -(-size // LONGEST_RUN)
         self.word = np.repeat(np.arange(len(size)), runs)
         begin = np.repeat(offset, runs) + LONGEST_RUN * (np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs))
         length = np.minimum(np.repeat(offset + size, runs) - begin, LONGEST_RUN)
         order = np.argsort(-length, kind="stable")
-        self.word, self.begin, self.length = self.word[order], begin[order], length[order]
+        self.word, self.begin, length = self.word[order], begin[order], length[order]
+        self.longest = int(length.max(initial=0))
         sums = byte_sums(stream)
         self.pieces = [pieces.find(sums, n) for n in range(1, LONGEST_PIECE + 1)]
         #: How many runs have at least so many bytes.
-        self.open = np.searchsorted(-self.length, -np.arange(LONGEST_RUN + 2), side="right")
+        self.open = np.searchsorted(-length, -np.arange(self.longest + 2), side="right")
 
     def edges(self, at: int) -> list[tuple[int, np.ndarray]]:
-        """For pieces that end after byte `at` of the open runs: where they start, and which they are."""
+        """For pieces that end after byte `at` of the open runs, the shortest first: where they start, and which they are."""
         runs = self.begin[: self.open[at]]
         return [(at - n, self.pieces[n - 1][runs + at - n]) for n in range(1, min(at, LONGEST_PIECE) + 1)]
 
-    def forward(self, chance: np.ndarray) -> list[np.ndarray]:
-        """For each number of bytes, the summed probability of the open runs up to there, by language."""
-        sums = [np.ones((len(self.begin), chance.shape[1]))]
-        for at in range(1, LONGEST_RUN + 1):
-            sums.append(sum(sums[low][: self.open[at]] * chance[piece] for low, piece in self.edges(at)))
-        return sums
+    def ratios(self, chance: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each number of bytes, by how much the summed probability of the open runs changes with the last one, by language."""
+        last: dict[int, np.ndarray] = {}
+        for at in range(1, self.longest + 1):
+            total, earlier = 0.0, 1.0
+            for low, piece in self.edges(at):
+                total = total + earlier * chance[piece]
+                if low:
+                    earlier = earlier / last[low][: len(piece)]
+            last[at] = total
+            last.pop(at - LONGEST_PIECE, None)
+            yield at, total
 
     def log_likelihood(self, chance: np.ndarray, words: int) -> np.ndarray:
         """Natural log of each word's summed probability, by language."""
-        total, sums = np.zeros((words, chance.shape[1])), self.forward(chance)
-        for at in range(1, LONGEST_RUN + 1):
-            ended = slice(self.open[at + 1], self.open[at])
-            np.add.at(total, self.word[ended], np.log(sums[at][ended]))
+        total, logs = np.zeros((words, chance.shape[1])), np.zeros((len(self.begin), chance.shape[1]))
+        for at, ratio in self.ratios(chance):
+            logs[: len(ratio)] += np.log(ratio)
+        np.add.at(total, self.word, logs)
         return total
 
     def expected_counts(self, chance: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in all segmentations of the words, weighted by language."""
-        before, counts = self.forward(chance), np.zeros_like(chance)
-        after = [np.zeros_like(x) for x in before]
-        for at in range(LONGEST_RUN, 0, -1):
+        """How often each piece is expected in all segmentations of the words, weighted by language.
+
+        From the last byte back, the chance that a piece ends at a byte is shared out over the pieces that can.
+        """
+        counts, ratios = np.zeros_like(chance), dict(self.ratios(chance))
+        ends = {at: np.zeros_like(ratio) for at, ratio in ratios.items()} | {0: np.zeros((len(self.begin), chance.shape[1]))}
+        for at in range(self.longest, 0, -1):
             ended = slice(self.open[at + 1], self.open[at])
-            after[at][ended] = weight[self.word[ended]] / before[at][ended]
+            ends[at][ended] = weight[self.word[ended]]
+            share = ends[at] / ratios[at]
             for low, piece in self.edges(at):
-                used = after[at] * chance[piece]
-                after[low][: len(piece)] += used
+                used = share * chance[piece]
+                ends[low][: len(piece)] += used
+                if low:
+                    share = share / ratios[low][: len(piece)]
                 for language in range(chance.shape[1]):
-                    counts[:, language] += np.bincount(piece, before[low][: len(piece), language] * used[:, language], len(chance))
+                    counts[:, language] += np.bincount(piece, used[:, language], len(chance))
         return counts
 
 
@@ -128,7 +148,7 @@ class Model:
         """The likeliest language of each text and its share of the probability of all."""
         names, scores = [], []
         letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_pylist()
-        for at, part in slices(texts, 4 << 20):
+        for at, part in slices(pc.utf8_lower(texts), 4 << 20):
             if not self.languages:
                 names.extend([UNKNOWN] * len(part))
                 scores.extend([0.0] * len(part))
@@ -150,14 +170,16 @@ class Model:
 def train(labelled: DataFrame, vocabulary: str | None = None, sample: int = SAMPLE) -> Model:
     """Fit a model to rows (text, lang); null languages and texts are left out.
 
-    Words are counted over about `sample` documents of each language, chosen by a hash. The sampling rates, one number
-    for each language, go to all tasks, so that no text is moved.
+    Words are counted over about `sample` different texts of each language, chosen by a hash, or all if there are fewer. Copies
+    and repeated rows count once. The sampling rates, one number for each language, go to all tasks, so that no other text is moved.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text")
-    rates = rows.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("rate"))
+    rates = rows.groupBy("lang").agg((F.lit(float(sample)) / F.approx_count_distinct(F.xxhash64("text"))).alias("rate"))
     chosen = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)).join(F.broadcast(rates), "lang").where("draw < rate")
+    chosen = chosen.dropDuplicates(["lang", "text"])
     words = chosen.select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
-    counts = words.groupBy("lang", F.lower("word").alias("word")).count().toArrow().combine_chunks()
+    counts = words.groupBy("lang", "word").count().toArrow()
+    counts = counts.set_column(1, "word", pc.utf8_lower(counts["word"])).combine_chunks()
     pieces = Pieces(read_pieces(vocabulary))
     languages = sorted(set(counts["lang"].to_pylist()))
     if not languages:
@@ -190,12 +212,16 @@ def identify(docs: DataFrame, model: Model, keep: list[str] | None = None) -> Da
     return map_texts(docs, "lang_pred string, score double", lambda texts: shared.value.classify(texts), keep)
 
 
-def keep_known(docs: DataFrame, model: Model) -> DataFrame:
-    """Keep the documents whose language can be told, as they are."""
-    marked = with_results(docs, {"known language": F.col("text")})
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def keep_languages(docs: DataFrame, model: Model, languages: Collection[str] | None = None, certainty: float = CERTAIN) -> DataFrame:
+    """Keep the documents whose likeliest language is among `languages` (default: all of the model) and certain enough.
+
+    Documents keep their columns. Null texts and those without letters are never kept; repeated rows are judged each.
+    """
+    marked = with_results(docs, {"wanted language": F.col("text")})
+    shared, wanted = docs.sparkSession.sparkContext.broadcast(model), pa.array(sorted(model.languages if languages is None else languages), pa.string())
 
-    def known(texts: pa.Array) -> list[pa.Array]:
-        return [pc.not_equal(shared.value.classify(texts)[0], UNKNOWN)]
+    def judge(texts: pa.Array) -> list[pa.Array]:
+        found, score = shared.value.classify(texts)
+        return [pc.and_(pc.is_in(found, wanted), pc.greater_equal(score, certainty))]
 
-    return map_texts(marked, "`known language` boolean", known).where("`known language`").select(*docs.columns)
+    return map_texts(marked, "`wanted language` boolean", judge).where("`wanted language`").select(*map(column, docs.columns))

@@ -1,7 +1,10 @@
 """Prepare a training corpus: each stage takes the documents that the one before it kept.
 
 `run` writes every stage's result as Parquet under the session's checkpoint folder and reads it again,
-so a lost executor never costs more than one stage.
+so a lost executor never costs more than one stage. A stage's files are removed once the next one is written.
+
+Null and empty texts have no language and go first. Repeated rows are copies of each other, of which one stays. An empty table gives
+an empty corpus, and any further columns are carried along.
 """
 
 from __future__ import annotations
@@ -11,12 +14,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from hotgrid.llm import decontamination, language, mixing, near_copies, sharding
-from hotgrid.session import checkpoint_root
+from hotgrid.session import checkpoint_root, remove_folder
+
+
+#: Languages to keep (None: all that occur as labels), and the certainty that a document's language needs.
+LANGUAGES, CERTAINTY = None, language.CERTAIN
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language can't be told."""
-    return language.keep_known(docs, language.train(docs))
+def keep_certain_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that are, by their text and with enough certainty, in one of the wanted languages."""
+    return language.keep_languages(docs, language.train(docs), LANGUAGES, CERTAINTY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +47,7 @@ def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_certain_languages),
     ("near copies", keep_one_of_each_group),
     ("decontamination", drop_benchmark_passages),
     ("mixture", mix_sources),
@@ -55,4 +62,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove_folder(spark, f"{folder}/{number - 1}")
     return docs

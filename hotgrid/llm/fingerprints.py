@@ -72,8 +72,8 @@ def _range_of(value: Column, cuts: list[int]) -> Column:
     return (full * width + F.coalesce(F.size(F.filter(F.get(literal, full), lambda cut: cut < value)), F.lit(0))).cast("int")
 
 
-def with_next(docs: DataFrame, carried: list[str]) -> DataFrame:
-    """Add `next`: the carried columns of the document with the next lower doc_id, after the last the first.
+def with_next(docs: DataFrame, carry: Column) -> DataFrame:
+    """Add `own`, a struct derived from each document, and `next`, that of the document with the next lower doc_id, after the last the first.
 
     The ids are cut into ranges of about equal row counts, as many as the texts need, each range is sorted on its own, and
     its last row takes the first row of the range below. Null ids come last, in ranges of their own by their text's hash, which also
@@ -85,15 +85,14 @@ def with_next(docs: DataFrame, carried: list[str]) -> DataFrame:
     null_range = -1 - F.shiftright("next tie", 56) - 128
     rows = rows.withColumn("next range", F.when(F.col("next id").isNull(), null_range).otherwise(_range_of(F.col("next id"), sorted(set(cuts)))))
     place = F.struct((-F.coalesce("next id", F.lit(0))).alias("id"), F.col("next tie").alias("tie"))
-    carry = F.struct(*carried)
     # At most one row for each range: its first document, and the next higher range, whose last row it follows.
     tops = rows.groupBy("next range").agg(F.min(place).alias("first"))
     higher = F.lead("next range").over(Window.orderBy("next range"))
     tops = tops.select("next range", "first", F.coalesce(higher, F.min("next range").over(Window.partitionBy())).alias("follows"))
     heads = rows.withColumn("first", place).join(F.broadcast(tops), ["next range", "first"]).dropDuplicates(["next range"])
     heads = heads.select(F.col("follows").alias("next range"), carry.alias("head"))
-    following = F.lead(carry).over(Window.partitionBy("next range").orderBy(place))
-    return rows.withColumn("next", following).join(heads, "next range").withColumn("next", F.coalesce("next", "head")).drop("next id", "next tie", "next range", "head")
+    following = F.lead("own").over(Window.partitionBy("next range").orderBy(place))
+    return rows.withColumn("own", carry).withColumn("next", following).join(heads, "next range").withColumn("next", F.coalesce("next", "head")).drop("next id", "next tie", "next range", "head")
 
 
 def compare_edits(docs: DataFrame) -> DataFrame:
@@ -103,7 +102,8 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     count as empty and have one fingerprint; equal texts have equal ones, however often they occur.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = with_next(docs.select("doc_id", text.alias("text")).withColumn("fingerprint", fingerprint(F.col("text"))), ["text", "fingerprint"])
+    rows = with_next(docs.select("doc_id", text.alias("text")), F.struct("text", fingerprint(F.col("text")).alias("fingerprint")))
+    rows = rows.withColumn("text", F.col("own.text")).withColumn("fingerprint", F.col("own.fingerprint"))
     n_chars = F.char_length("text")
     replaced = F.floor(n_chars / 3).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n_chars - replaced), F.substring(F.col("next.text"), F.lit(1), replaced))

@@ -28,7 +28,7 @@ from hotgrid.operators.proximity import estimate_pair_count, neighbor_counts as
 from hotgrid.session import cut_lineage
 from hotgrid.sources.sinks import output_root, write_count_report
 from hotgrid.sources.tables import bad_point_rows as reject_points
-from hotgrid.sources.tables import load_table, pickup_points, point_locations, read_points as decode_point_rows
+from hotgrid.sources.tables import decode_points, load_table, pickup_points, point_locations, read_points as decode_point_rows
 from hotgrid.sources.tables import read_rectangles as decode_rectangle_rows
 
 DEFAULT_RECTANGLE = (-74.0, 40.7, -73.9, 40.8)
@@ -51,6 +51,11 @@ def read_locations(spark: SparkSession, tables_dir: str, *keys: str) -> DataFram
     return point_locations(load_table(spark, tables_dir, "points"), *keys)
 
 
+def read_point_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """point_id, point, x and y of the valid point rows; no other column is read."""
+    return decode_points(load_table(spark, tables_dir, "points").select("point_id", "point"))
+
+
 def read_rectangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Areas rows whose rectangle decodes: area_id, rectangle, code, x1, y1, x2, y2 as written."""
     return decode_rectangle_rows(load_table(spark, tables_dir, "areas"))
@@ -63,26 +68,26 @@ def bad_point_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def range_query(spark: SparkSession, tables_dir: str, rect=DEFAULT_RECTANGLE) -> DataFrame:
     """Points inside the rectangle, minimum corner first, edges inclusive."""
-    pts = read_points(spark, tables_dir)
+    pts = read_point_texts(spark, tables_dir)
     return filter_by_rectangle(pts, rect, corners="ordered").select("point_id", "point", "x", "y")
 
 
 def range_query_any_corners(spark: SparkSession, tables_dir: str, rect=DEFAULT_ANY_CORNER_RECTANGLE) -> DataFrame:
     """Points inside the rectangle given by either pair of opposite corners."""
-    pts = read_points(spark, tables_dir)
+    pts = read_point_texts(spark, tables_dir)
     return filter_by_rectangle(pts, rect, corners="any").select("point_id", "point", "x", "y")
 
 
 def distance_query(spark: SparkSession, tables_dir: str, center=DEFAULT_CENTER, d: float = DEFAULT_DISTANCE) -> DataFrame:
     """Points within Euclidean distance d of the centre, with that distance."""
-    pts = read_points(spark, tables_dir)
+    pts = read_point_texts(spark, tables_dir)
     return filter_by_distance(pts, center, d).select("point_id", "point", "x", "y", "distance")
 
 
 def range_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (area, point) with the point inside the area, minimum corner first."""
     areas = read_rectangles(spark, tables_dir).select("area_id", "rectangle", "x1", "y1", "x2", "y2")
-    pts = read_points(spark, tables_dir).select("point_id", "point", F.col("x").alias("px"), F.col("y").alias("py"))
+    pts = read_point_texts(spark, tables_dir).select("point_id", "point", F.col("x").alias("px"), F.col("y").alias("py"))
     pairs = join_by_rectangle(areas, pts, corners="ordered", point_cols=("px", "py"))
     return pairs.select("area_id", "rectangle", "point_id", "point")
 

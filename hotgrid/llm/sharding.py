@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.llm.columns import label, rank_rows, row_hash
+from hotgrid.session import cut_lineage
 
 SHARDS = 24
 _BITS = 12
 #: A text with many copies is sorted in 256 pieces.
 _PIECES = 8
+#: Rows of about 60 bytes that are broadcast, at most.
+_SENT = 1 << 19
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 29, same: Column | None = None) -> DataFrame:
@@ -31,7 +34,9 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 29, same: C
     many = max(docs.count() // (4 * shards), 3)
     first = F.min(F.struct("shard tie", "shard key"))
     texts = rows.groupBy("shard text").agg(F.count("*").alias("shard copies"), first.alias("shard first")).where("`shard copies` > 1")
-    rows = rows.join(texts, "shard text", "left")
+    texts = cut_lineage(texts)
+    # Documents are moved to the table of repeated texts only if that is too large to go to them.
+    rows = rows.join(F.broadcast(texts) if texts.count() <= _SENT else texts, "shard text", "left")
     # The first row of a text takes a place in its source, and the others follow it there.
     together = F.coalesce(F.col("shard copies") <= many, F.lit(False))
     rows = rows.withColumns({

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.operators import cells as C
+from hotgrid.operators.hot_areas import hottest_areas
 from hotgrid.operators.ranking import rank_all, score_order, top_k, top_k_per_group
 from hotgrid.operators.regions import connected_regions
+from hotgrid.operators.revisions import list_changes, published_counts, versions
 from hotgrid.operators.significance import step_up, upper_tail
 from hotgrid.operators.trends import mann_kendall
 from hotgrid.session import cut_lineage
@@ -202,6 +204,28 @@ def hot_cell_trends(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC)
     return mann_kendall(scored, ["x", "y"], "z", "g", HOT_THRESHOLD)
 
 
+def hot_spots_any_size(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC, k: int = 10) -> DataFrame:
+    """The hottest places of the grid, each a rectangle of cells as large as fits it, over all days.
+
+    Returns rank, x_from, x_to, y_from, y_to, pickups, those expected if all were spread evenly, and the score.
+    """
+    counts = cell_counts(spark, tables_dir, grid).groupBy("x", "y").agg(F.sum("n").alias("n"))
+    return hottest_areas(counts, (grid.x_lo, grid.x_hi), (grid.y_lo, grid.y_hi), k).withColumnRenamed("events", "pickups")
+
+
+def hot_cell_revisions(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC, k: int = HOT_K) -> DataFrame:
+    """How the list of the hottest cells changes with every date on which records arrive, late ones included.
+
+    Returns revised_on, x, y, z, change (entered or left) and the cell's rank in the list that has it.
+    """
+    received = read_trips(load_table(spark, tables_dir, "trips"), "received_at").withColumn("revised_on", F.to_date("received_at"))
+    arrived = cut_lineage(C.cell_counts(C.clip_cells(C.bin_cells(received, grid.step, grid.time_axis), grid), ["revised_on"]))
+    dates, cell = cut_lineage(versions(arrived, "revised_on")), ["x", "y", "z"]
+    scored = C.gi_star(published_counts(arrived, dates, "revised_on", cell), grid, ["version"])
+    lists = top_k_per_group(scored.select("version", *cell, "g"), ["version"], k, score_order())
+    return list_changes(lists, dates, "revised_on", cell)
+
+
 def trips_in_hot_cells(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC, k: int = HOT_K) -> DataFrame:
     """Clipped pickup rows that fall in one of the k hottest cells, with that cell's rank."""
     clipped = clip_cells(spark, tables_dir, grid)

@@ -17,8 +17,10 @@ from hotgrid.functions.rows import keep_where
 from hotgrid.functions.text import coordinate, parse_pickup_time, strip_parentheses
 from hotgrid.operators import cells as C
 from hotgrid.operators.nearby import latest_nearby
+from hotgrid.operators.zones import zone_counts
 from hotgrid.sources.sinks import output_root, write_parquet
-from hotgrid.sources.tables import load_table, pickup_days as days_of_pickups
+from hotgrid.sources.store import rows_read, strip_edges, write_store
+from hotgrid.sources.tables import decode_zones, load_table, pickup_days as days_of_pickups
 from hotgrid.sources.tables import read_trips as decode_trips
 from hotgrid.sources.tables import read_points, trip_outcome, with_pickup
 
@@ -79,6 +81,22 @@ def ingest_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return write_parquet(typed, out_dir + "/trips")
 
 
+def trip_store(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, least_files: int = 256, rows_per_file: int = 2_000_000
+) -> DataFrame:
+    """Store all usable pickups by place, and show what a query for each zone reads: rectangle, matches, rows_read.
+
+    The store has the columns of :func:`ingest_trips` and is overwritten. Repeated trips stay repeated; a zone text counts once, in any corner order.
+    """
+    typed, _ = split_trips(load_table(spark, tables_dir, "trips"))
+    files, edges = strip_edges(read_trips(spark, tables_dir), least_files, rows_per_file)
+    stored = write_store(typed, out_dir or output_root(spark) + "/trip_store", edges, files, "trip_id")
+    zones = decode_zones(load_table(spark, tables_dir, "zones").select("rectangle").distinct())
+    matches = zone_counts(zones, stored, per_line=False, include_empty=True).withColumnRenamed("count", "matches")
+    read = rows_read(zones, stored, edges, "rectangle")
+    return matches.join(read, "rectangle", "left").select("rectangle", "matches", F.coalesce("rows_read", F.lit(0)).alias("rows_read"))
+
+
 def trip_quality_report(spark: SparkSession, tables_dir: str, grid: C.Grid = C.NYC) -> DataFrame:
     """Rows per validation outcome and grid position, with their share of all rows.
 

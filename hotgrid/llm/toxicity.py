@@ -17,7 +17,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.llm.columns import map_texts
+from hotgrid.llm.columns import column, map_texts, others
 from hotgrid.llm.wordhash import NOT_ALPHANUMERIC, Words, slices
 from hotgrid.session import cut_lineage
 
@@ -34,8 +34,8 @@ YOU = "you your yours yourself u ur du dich dir dein deine ihr euch tu te toi to
 NEAR = 5
 #: Labelled documents that the model is trained on, about.
 SAMPLE = 12_000
-#: A learned insult is in so many toxic documents at least, in this share of them, and rarely in others.
-LEAST_DOCUMENTS, LEAST_SHARE, LEAST_PRECISION, MOST_WORDS = 5, 0.008, 0.8, 1000
+#: A learned insult is in so many toxic documents at least and rarely in others, and so many standard deviations beyond chance.
+LEAST_DOCUMENTS, LEAST_PRECISION, LEAST_DEVIATIONS, MOST_WORDS = 5, 0.8, 4.0, 1000
 FEATURES = ("insults", "learned", "any", "near", "disguised", "capitals", "punctuation", "mixed", "length")
 _DISGUISE = np.arange(256, dtype=np.uint8)
 _DISGUISE[list(b"013457@$!|")] = list(b"oieastasil")
@@ -88,14 +88,16 @@ def add_features(docs: DataFrame, learned: np.ndarray, keep: list[str] | None =
 
 
 def learn_insults(labelled: DataFrame) -> np.ndarray:
-    """Hashes of words that occur in a fair share of the toxic documents and hardly in others.
+    """Hashes of words that occur in toxic documents, hardly in others, and too often for chance; rare ones count too.
 
-    The list is a feature of bounded size: the 1,000 words in the most toxic documents.
+    The list is a feature of bounded size: the 1,000 words in the most toxic documents. Repeated rows count once.
     """
+    labelled = labelled.distinct()
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))))
-    seen = labelled.distinct().select("toxic", word.alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-    least = max(LEAST_DOCUMENTS, LEAST_SHARE * labelled.where("toxic = 1").count())
-    found = seen.where((F.col("toxic") >= least) & (F.col("toxic") >= LEAST_PRECISION * F.col("n")))
+    seen = labelled.select("toxic", word.alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+    share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
+    beyond = F.col("toxic") - share * F.col("n") >= LEAST_DEVIATIONS * F.sqrt(share * (1 - share) * F.col("n"))
+    found = seen.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") >= LEAST_PRECISION * F.col("n")) & beyond)
     return hash_words([row.word for row in found.orderBy(F.desc("toxic"), "word").limit(MOST_WORDS).collect()])
 
 
@@ -109,24 +111,35 @@ class Scorer:
     constant: float = 0.0
 
     def score(self, docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-        """Add score, the likelihood from 0 to 1 that a text is toxic. Null counts as an empty text."""
-        kept = [name for name in (docs.columns if keep is None else keep) if name.lower() != "score"]
+        """Add score, the likelihood from 0 to 1 that a text is toxic. Null counts as an empty text.
+
+        Other columns may have any name; one named score is replaced.
+        """
+        kept = [column(name) for name in others(docs, ["score"]) if keep is None or name in keep]
         if self.trees is None:
             return docs.select(*kept, F.lit(self.constant).alias("score"))
-        featured = add_features(docs, self.insults, kept).withColumn("toxic_features", array_to_vector("toxic_features"))
+        # As one column, the document's own names can't clash with those of the model.
+        packed = docs.select(F.struct(*kept).alias("document"), "text")
+        featured = add_features(packed, self.insults, ["document"]).withColumn("toxic_features", array_to_vector("toxic_features"))
         raw = with_raw_score(self.trees, featured)
-        return self.calibration.transform(raw).select(*kept, F.least(F.greatest("toxic_calibrated", F.lit(0.0)), F.lit(1.0)).alias("score"))
+        return self.calibration.transform(raw).select("document.*", F.least(F.greatest("toxic_calibrated", F.lit(0.0)), F.lit(1.0)).alias("score"))
 
 
 def with_raw_score(trees: Model, featured: DataFrame) -> DataFrame:
     return trees.transform(featured).withColumn("toxic_raw", vector_to_array("toxic_probability")[1])
 
 
+def rows_or_all(rows: DataFrame, condition: str) -> DataFrame:
+    """The rows that meet the condition, or all if none does, as with very few texts."""
+    chosen = rows.where(condition)
+    return rows if chosen.isEmpty() else chosen
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Scorer:
     """Fit a scorer to documents (doc_id, text) and labels (doc_id, toxic).
 
-    About `sample` labelled documents are used, chosen by a hash; three quarters train the trees, the others calibrate
-    them. Null labels are left out, and an id with several labels counts as toxic if one says so.
+    About `sample` labelled documents are used, chosen by a hash; three quarters teach insults and train the trees, the
+    others calibrate them. Repeated texts stay on one side. Null labels are left out, and an id with several labels counts as toxic if one says so.
     """
     marked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     rate = sample / max(marked.count(), 1)
@@ -136,13 +149,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Scorer:
     share = chosen.agg(F.avg("toxic")).first()[0]
     if share in (None, 0.0, 1.0):
         return Scorer(np.zeros(0, np.uint64), None, None, share or 0.0)
-    insults = learn_insults(chosen)
-    part = F.pmod(F.xxhash64("text", "toxic"), F.lit(4)) > 0
-    rows = add_features(chosen.withColumn("fits", part), insults, ["toxic", "fits"]).withColumn("toxic_features", array_to_vector("toxic_features"))
+    parted = chosen.withColumn("fits", F.pmod(F.xxhash64("text"), F.lit(4)) > 0)
+    insults = learn_insults(parted.where("fits").drop("fits"))
+    rows = add_features(parted, insults, ["toxic", "fits"]).withColumn("toxic_features", array_to_vector("toxic_features"))
     rows = cut_lineage(rows.coalesce(4))
     learner = GBTClassifier(featuresCol="toxic_features", labelCol="toxic", predictionCol="toxic_guess", maxIter=12, maxDepth=3, stepSize=0.3, seed=5)
-    trees = learner.setProbabilityCol("toxic_probability").setRawPredictionCol("toxic_margin").fit(rows.where("fits"))
-    held = with_raw_score(trees, rows.where("not fits"))
-    held = held if not held.isEmpty() else with_raw_score(trees, rows)
+    trees = learner.setProbabilityCol("toxic_probability").setRawPredictionCol("toxic_margin").fit(rows_or_all(rows, "fits"))
+    held = with_raw_score(trees, rows_or_all(rows, "not fits"))
     calibration = IsotonicRegression(featuresCol="toxic_raw", labelCol="toxic", predictionCol="toxic_calibrated").fit(held)
     return Scorer(insults, trees, calibration)

@@ -69,22 +69,18 @@ def choose_tile(rects: DataFrame) -> float:
     return min(2.0 * half, LARGEST_TILE)
 
 
-def _rectangle_bounds(rects: DataFrame, rect_cols: Sequence[str], corners: str) -> DataFrame:
+def rectangle_bounds(rects: DataFrame, rect_cols: Sequence[str], corners: str, names: Sequence[str] = ("x_min", "y_min", "x_max", "y_max")) -> DataFrame:
+    """Rectangles that can hold a point, with their bounds in columns of the given names."""
     x1, y1, x2, y2 = (F.col(c) for c in rect_cols)
     ok = finite(x1) & finite(y1) & finite(x2) & finite(y2)
     if corners == "ordered":
-        bounds = {"_hg_xmin": x1, "_hg_ymin": y1, "_hg_xmax": x2, "_hg_ymax": y2}
+        bounds = (x1, y1, x2, y2)
         ok = ok & (x1 <= x2) & (y1 <= y2)
     elif corners == "any":
-        bounds = {
-            "_hg_xmin": F.least(x1, x2),
-            "_hg_ymin": F.least(y1, y2),
-            "_hg_xmax": F.greatest(x1, x2),
-            "_hg_ymax": F.greatest(y1, y2),
-        }
+        bounds = (F.least(x1, x2), F.least(y1, y2), F.greatest(x1, x2), F.greatest(y1, y2))
     else:
         raise ValueError(f"corners must be 'ordered' or 'any', not {corners!r}")
-    return rects.where(ok).withColumns(bounds)
+    return rects.where(ok).withColumns(dict(zip(names, bounds)))
 
 
 def _level_size(tile: float, level: Column) -> Column:
@@ -109,7 +105,7 @@ def range_join(
     pairs. The output has all rectangle columns followed by all point columns,
     so their names must not clash.
     """
-    r = _rectangle_bounds(rects, rect_cols, corners)
+    r = rectangle_bounds(rects, rect_cols, corners, ("_hg_xmin", "_hg_ymin", "_hg_xmax", "_hg_ymax"))
     tile = float(tile or choose_tile(r))
     r = r.withColumn("_hg_level", _level(tile))
     # Points are copied only to levels that hold rectangles; there are a few hundred at most.

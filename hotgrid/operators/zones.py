@@ -4,9 +4,9 @@ Pickups are first reduced to one row per distinct location with its number of
 rows (a map-side partial aggregation, so a pickup stand that holds a large
 share of all trips becomes one row per task before any shuffle). Zone lines
 are reduced to one row per distinct rectangle text with its number of lines.
-Only these two reduced tables take part in the tiled range join, and a zone's
-count is the sum of lines x rows over its matching locations, which equals the
-number of (zone line, pickup row) pairs.
+A zone's count is its lines times the rows at the locations inside, which equals
+the number of (zone line, pickup row) pairs. The rows are summed without building
+pairs (:mod:`hotgrid.operators.area_sums`), so large and overlapping zones cost no more than small ones.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.operators.joins import range_join
+from hotgrid.functions.text import finite
+from hotgrid.operators.area_sums import area_sums
+from hotgrid.operators.joins import rectangle_bounds
+from hotgrid.session import cut_lineage
 
 
 def locations(pickups: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
@@ -46,19 +49,14 @@ def zone_counts(
     extra keys).
     """
     keys = extra_keys or []
-    texts = zone_texts(zones)
-    locs = locations(pickups, keys)
-    pairs = range_join(texts, locs, corners=corners)
-    weight = F.col("lines") * F.col("m") if per_line else F.col("m")
-    counts = pairs.groupBy("rectangle", *keys).agg(F.sum(weight).cast("bigint").alias("count"))
-    if include_empty:
-        if keys:
-            raise ValueError("include_empty needs no extra keys")
-        every = texts.select("rectangle")
-        counts = every.join(counts, "rectangle", "left").select(
-            "rectangle", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
-        )
-    return counts
+    if include_empty and keys:
+        raise ValueError("include_empty needs no extra keys")
+    texts = cut_lineage(zone_texts(zones).withColumn("area", F.monotonically_increasing_id()))
+    locs = cut_lineage(locations(pickups, keys).where(finite(F.col("x")) & finite(F.col("y"))))
+    totals = area_sums(rectangle_bounds(texts, ("x1", "y1", "x2", "y2"), corners), locs, keys)
+    total = F.coalesce("total", F.lit(0))
+    count = F.col("lines") * total if per_line else total
+    return texts.join(totals, "area", "left" if include_empty else "inner").select("rectangle", *keys, count.cast("bigint").alias("count"))
 
 
 def repeated_geometries(zones: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.sources.sinks import write_parquet
@@ -19,14 +19,25 @@ from hotgrid.sources.sinks import write_parquet
 MOST_STRIPS = 1000
 
 
+def _edges(quantiles: list[float] | None, strips: int) -> list[float]:
+    inner = {quantiles[i * MOST_STRIPS // strips - 1] for i in range(1, strips)} if quantiles else set()
+    return [-math.inf, *sorted(inner or {0.0}), math.inf]
+
+
+def _quantiles() -> Column:
+    return F.percentile_approx("x", F.array(*(F.lit(i / MOST_STRIPS) for i in range(1, MOST_STRIPS))), 10 * MOST_STRIPS)
+
+
+def even_edges(rows: DataFrame, strips: int) -> list[float]:
+    """The values of x that part the rows into about even strips, at most ``MOST_STRIPS``."""
+    return _edges(rows.agg(_quantiles()).first()[0], strips)
+
+
 def strip_edges(rows: DataFrame, least_files: int, rows_per_file: int) -> tuple[int, list[float]]:
     """How many files the rows need, and the values of x that part them into strips."""
-    fractions = F.array(*(F.lit(i / MOST_STRIPS) for i in range(1, MOST_STRIPS)))
-    count, quantiles = rows.agg(F.count("*"), F.percentile_approx("x", fractions, 10 * MOST_STRIPS)).first()
+    count, quantiles = rows.agg(F.count("*"), _quantiles()).first()
     files = max(least_files, math.ceil(count / rows_per_file))
-    strips = min(math.ceil(math.sqrt(files)), MOST_STRIPS)
-    inner = {quantiles[i * MOST_STRIPS // strips - 1] for i in range(1, strips)} if quantiles else set()
-    return files, [-math.inf, *sorted(inner or {0.0}), math.inf]
+    return files, _edges(quantiles, min(math.ceil(math.sqrt(files)), MOST_STRIPS))
 
 
 def add_strips(rows: DataFrame, edges: list[float], **columns: str) -> DataFrame:

@@ -32,3 +32,16 @@ def test_many_zones_around_every_pickup(spark):
     counts = zone_counts(zones, pickups, extra_keys=["day"])
     wrong = counts.where(F.col("count") != n - F.col("rectangle").cast("bigint") % 100)
     assert counts.count() == n and wrong.isEmpty()
+
+
+def test_empty_zones_and_repeated_lines_among_many(spark):
+    """Two lines a zone; every hundredth zone lies beside all places."""
+    n = 50_000
+    pickups = spark.range(n).select((F.col("id") % 1000).cast("double").alias("x"), F.col("id").cast("double").alias("y"))
+    side = F.when(F.col("id") % 100 == 0, 5000.0).otherwise(0.0)
+    zone = spark.range(n).select(F.col("id").cast("string").alias("rectangle"), side.alias("x1"), F.lit(0.0).alias("y1"), (side + 1000).alias("x2"), F.lit(float(n)).alias("y2"))
+    zones = zone.union(zone)
+    every = zone_counts(zones, pickups, include_empty=True).groupBy("count").agg(F.count("*").alias("zones"))
+    assert sorted(map(tuple, every.collect())) == [(0, n // 100), (2 * n, n - n // 100)]
+    once = zone_counts(zones, pickups, per_line=False).groupBy("count").agg(F.count("*").alias("zones"))
+    assert list(map(tuple, once.collect())) == [(n, n - n // 100)]

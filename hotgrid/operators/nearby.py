@@ -6,6 +6,7 @@ the radius, so tiles widen in degrees towards the poles and a search covers few
 The latest earlier event is looked for in growing spans of time. A row meets the events of its own span and the
 one before; what they hold is later than anything older, so a row that finds one is done. Busy places are settled by the
 first short span, and only the others look further back. No row ever meets the whole past of a busy place.
+Events are gathered by tile and span, and only where rows look for them, so neither copies nor pairs of rows and events are written.
 """
 
 from __future__ import annotations
@@ -16,13 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.functions.times import epoch_seconds
-from hotgrid.operators.joins import prefixed
 from hotgrid.session import cut_lineage
 
 EARTH_KM = 6371.0
 #: Seconds of the first span searched, and how much longer each further one is.
-FIRST_SPAN, GROWTH = 6 * 3600, 32
-#: Rows of one tile and span are dealt over so many tasks, and each gets that tile's events.
+FIRST_SPAN, GROWTH = 2 * 86400, 32
+#: Rows of one tile and span are dealt over so many tasks, and each that has any gets that tile's events.
 DEALT = 8
 
 
@@ -71,36 +71,39 @@ def latest_nearby(rows: DataFrame, events: DataFrame, km: float, first_span: int
     `rows` has id (unique), ts, x, y; `events` has event_id, observed_at, x, y and any other columns. Adds the struct `found` with the
     events' columns and distance_km, null where no event is near. Equal times prefer the smaller event_id.
     """
-    described = F.struct("observed_at", (-F.col("event_id")).alias("tie"), F.struct(*events.columns).alias("event"))
-    placed = cut_lineage(
-        events.select(F.col("x").alias("event_x"), F.col("y").alias("event_y"), epoch_seconds(F.col("observed_at")).alias("event_second"), described.alias("described"),
-                      F.explode(sphere_tiles_around(F.col("x"), F.col("y"), km)).alias("tile"))
-    )
     left = rows.select("id", "ts", "x", "y", epoch_seconds(F.col("ts")).alias("second"), sphere_tile(F.col("x"), F.col("y"), km).alias("tile"))
-    left = left.withColumn("hand", F.pmod(F.xxhash64("id"), F.lit(DEALT)))
-    first, last = placed.agg(F.min("event_second")).first()[0], left.agg(F.max("second")).first()[0]
-    if first is None or last is None:
+    left = cut_lineage(left.withColumn("hand", F.pmod(F.xxhash64("id"), F.lit(DEALT))))
+    last = left.agg(F.max("second")).first()[0]
+    described = F.struct("observed_at", (-F.col("event_id")).alias("tie"), F.struct(*events.columns).alias("event"))
+    placed = events.select(epoch_seconds(F.col("observed_at")).alias("event_second"), described.alias("described"), F.explode(sphere_tiles_around(F.col("x"), F.col("y"), km)).alias("tile"))
+    placed = cut_lineage(placed.where(F.col("event_second") <= F.lit(last)).join(left.select("tile").distinct(), "tile", "left_semi"))
+    first = placed.agg(F.min("event_second")).first()[0]
+    if first is None:
         return rows.withColumn("found", F.lit(None).cast(_found_type(events)))
-    apart = distance_km(F.col("x"), F.col("y"), F.col("event_x"), F.col("event_y"))
+
+    def near(candidate: Column) -> Column:
+        event = candidate["event"]
+        return (candidate["observed_at"] <= F.col("ts")) & (distance_km(F.col("x"), F.col("y"), event["x"], event["y"]) <= km)
+
     done, span = None, first_span
     while True:
+        asked = left.withColumn("span", F.floor(F.col("second") / span))
         # An event also stands in the span after its own, where rows look back at it.
         spans = F.explode(F.array(F.floor(F.col("event_second") / span), F.floor(F.col("event_second") / span) + 1))
-        dealt = placed.withColumn("span", spans).withColumn("hand", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1)).cast("array<bigint>")))
-        right = prefixed(dealt, "e_", ["tile", "span", "hand"])
-        same = [F.col(name) == F.col(f"e_{name}") for name in ("tile", "hand")] + [F.floor(F.col("second") / span) == F.col("e_span")]
-        near = (F.col("described.observed_at") <= F.col("ts")) & (apart <= km)
-        met = left.join(right, [*same, near], "left")
-        best = F.max(F.when(F.col("described").isNotNull(), F.struct("described.observed_at", "described.tie", apart.alias("distance_km"), "described.event")))
-        searched = cut_lineage(met.groupBy(*left.columns).agg(best.alias("best")))
+        dealt = placed.withColumn("span", spans).join(asked.select("tile", "span", "hand").distinct(), ["tile", "span"])
+        known = dealt.groupBy("tile", "span", "hand").agg(F.sort_array(F.collect_list("described"), asc=False).alias("known"))
+        met = asked.join(known, ["tile", "span", "hand"], "left")
+        # Latest events come first, so the first one near is the one wanted.
+        searched = cut_lineage(met.select(*left.columns, F.get(F.filter("known", near), F.lit(0))["event"].alias("event")))
         over = last - first < span
-        found = searched if over else searched.where("best is not null")
+        found = searched if over else searched.where("event is not null")
         done = found if done is None else done.union(found)
         if over:
             break
-        left, span = searched.where("best is null").drop("best"), span * GROWTH
-    event = F.struct(*(F.col(f"best.event.{name}").alias(name) for name in events.columns), F.col("best.distance_km").alias("distance_km"))
-    return done.select("id", "ts", "x", "y", F.when(F.col("best").isNotNull(), event).alias("found"))
+        left, span = searched.where("event is null").drop("event"), span * GROWTH
+    apart = distance_km(F.col("x"), F.col("y"), F.col("event.x"), F.col("event.y"))
+    event = F.struct(*(F.col(f"event.{name}").alias(name) for name in events.columns), apart.alias("distance_km"))
+    return done.select("id", "ts", "x", "y", F.when(F.col("event").isNotNull(), event).alias("found"))
 
 
 def _found_type(events: DataFrame) -> str:

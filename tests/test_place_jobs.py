@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from made_tables import listed, save
 from pyspark.sql import functions as F
 
+from hotgrid.operators import nearby
 from hotgrid.operators.nearby import latest_nearby
 from hotgrid.operators.outlines import inside_outlines, outlines
 from hotgrid.operators.under_way import hourly_load
@@ -45,6 +46,19 @@ def test_latest_event_anywhere_on_the_sphere(spark):
     assert latest_nearby(got.drop("found"), spark.createDataFrame(events, "event_id long, observed_at timestamp_ntz, x double, y double").where("false"), 1.0).where("found is null").count() == len(rows)
 
 
+def test_only_events_near_rows_are_kept(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(nearby, "cut_lineage", lambda frame: stored.append(frame.localCheckpoint()) or stored[-1])
+    start = datetime(2011, 1, 5)
+    events = [(i, start - timedelta(days=i), 30.0 + i, 45.0) for i in range(50)] + [(99, start + timedelta(1), 30.0, 45.0)]
+    got = latest_nearby(
+        spark.createDataFrame([(1, start, 30.0, 45.0)], "id long, ts timestamp_ntz, x double, y double"),
+        spark.createDataFrame(events, "event_id long, observed_at timestamp_ntz, x double, y double"), 1.0,
+    )
+    assert [r["found"]["event_id"] for r in got.collect()] == [0]
+    assert max(frame.count() for frame in stored) == 1
+
+
 def test_load_of_every_hour(spark):
     draw = random.Random(8)
     spans = [(draw.randint(0, 9) * 1800, draw.choice([0, 60, 1800, 3600, 7200, 40_000])) for _ in range(60)] + [(-5000, 3000), (500_000, 1), (0, -5)]

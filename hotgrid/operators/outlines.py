@@ -2,6 +2,8 @@
 
 Coordinates are whole numbers (millionths of a degree), so turns, areas and containment are exact. Outlines are drawn in
 two steps: each strip of a group gives its own outline, and the outline of their corners is that of the group.
+To find what lies inside, an outline is cut upright at its corners into slices with one edge below and one above, so a
+place is compared with two edges, however many corners the outline has.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.operators.joins import range_join
+from hotgrid.session import cut_lineage
 
 #: Width of a strip. A strip keeps its lowest and highest place at every x, so its rows are bounded too.
 STRIP = 1 << 12
@@ -75,12 +78,40 @@ def _turn(a: Column, b: Column, c: Column) -> Column:
     return (b["px"] - a["px"]) * (c["py"] - a["py"]) - (b["py"] - a["py"]) * (c["px"] - a["px"])
 
 
+def slices(outline: list[tuple[int, int]]) -> list[tuple[int, ...]]:
+    """Cut an outline at its corners: first and last x of each slice, then both ends of the edge below and of the one above.
+
+    Each whole x of the outline is in one slice. Edges run towards larger x.
+    """
+    ring = [tuple(corner) for corner in outline]
+    edges = list(zip(ring, ring[1:] + ring[:1]))
+    below = [(a, b) for a, b in edges if a[0] < b[0]]
+    above = [(b, a) for a, b in edges if a[0] > b[0]][::-1]
+    ends, found, low, high = sorted({x for x, _ in ring}), [], 0, 0
+    for x, following in zip(ends, ends[1:]):
+        low, high = low + (below[low][1][0] <= x), high + (above[high][1][0] <= x)
+        found.append((x, following - 1, *below[low][0], *below[low][1], *above[high][0], *above[high][1]))
+    # The last x holds a corner or an upright edge, between level edges.
+    x = ends[-1]
+    bottom, top = (end(cy for cx, cy in ring if cx == x) for end in (min, max))
+    return [*found, (x, x, x, bottom, x + 1, bottom, x, top, x + 1, top)]
+
+
+_SLICE = ("first", "last", "ax", "ay", "bx", "by", "cx", "cy", "dx", "dy")
+
+
 def inside_outlines(shapes: DataFrame, places: DataFrame) -> DataFrame:
-    """Pairs of an outline and a place inside it or on its edge; `places` has px, py and columns named unlike the outlines'."""
-    px, py = (F.col("outline")[axis].cast("array<double>") for axis in ("px", "py"))
-    boxed = shapes.withColumns({"box_x1": F.array_min(px), "box_y1": F.array_min(py), "box_x2": F.array_max(px), "box_y2": F.array_max(py)})
+    """Pairs of an outline and a place inside it or on its edge.
+
+    They have the columns of `shapes` but the outline itself, and those of `places`: px, py and others named unlike the outlines'.
+    """
+    cut = F.udf(slices, f"array<struct<{', '.join(f'slice_{name}: bigint' for name in _SLICE)}>>")
+    others = [name for name in shapes.columns if name != "outline"]
+    sliced = cut_lineage(shapes.select(*others, F.inline(cut("outline"))))
+    ends = {"box_x1": F.col("slice_first"), "box_y1": F.least("slice_ay", "slice_by"), "box_x2": F.col("slice_last"), "box_y2": F.greatest("slice_cy", "slice_dy")}
+    boxed = sliced.withColumns({name: end.cast("double") for name, end in ends.items()})
     at = places.withColumns({"at_x": F.col("px").cast("double"), "at_y": F.col("py").cast("double")})
     met = range_join(boxed, at, rect_cols=("box_x1", "box_y1", "box_x2", "box_y2"), point_cols=("at_x", "at_y"))
+    a, b, c, d = (F.struct(F.col(f"slice_{end}x").alias("px"), F.col(f"slice_{end}y").alias("py")) for end in "abcd")
     here = F.struct("px", "py")
-    inside = met.where(F.forall(_edges(), lambda e: _turn(e["a"], e["b"], here) >= 0))
-    return inside.drop("box_x1", "box_y1", "box_x2", "box_y2", "at_x", "at_y")
+    return met.where((_turn(a, b, here) >= 0) & (_turn(c, d, here) <= 0)).select(*others, *places.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.operators import nearby
 from hotgrid.operators.nearby import latest_nearby
-from hotgrid.operators.outlines import inside_outlines, outlines
+from hotgrid.operators.outlines import corners as corners_of, inside_outlines, outlines, slices
 from hotgrid.operators.under_way import hourly_load
 from hotgrid.plans import cells, demand
 
@@ -97,6 +97,22 @@ def test_outlines_hold_exactly_their_places(spark):
     assert {(r["name"], r["px"], r["py"]) for r in got.collect()} == inside | {("box", *p) for p in probes if 0 <= min(p) and max(p) <= 9000}
 
 
+def test_a_place_meets_one_slice_with_two_edges():
+    """However many corners an outline has, each place inside lies in one slice, between its two edges; others in none."""
+    draw = random.Random(4)
+
+    def turn(ax, ay, bx, by, x, y):
+        return (bx - ax) * (y - ay) - (by - ay) * (x - ax)
+
+    for width, height in [(0, 0), (0, 9), (9, 0), *[(9, 9)] * 60]:
+        ring = corners_of([(draw.randint(0, width), draw.randint(0, height)) for _ in range(draw.randint(1, 12))])
+        box = [(f(c[axis] for c in ring)) for axis in (0, 1) for f in (min, max)]
+        for x, y in [(x, y) for x in range(-1, 11) for y in range(-1, 11)]:
+            inside = box[0] <= x <= box[1] and box[2] <= y <= box[3] and all(turn(*a, *b, x, y) >= 0 for a, b in zip(ring, ring[1:] + ring[:1]))
+            found = [s for s in slices(ring) if s[0] <= x <= s[1] and turn(*s[2:6], x, y) >= 0 >= turn(*s[6:], x, y)]
+            assert len(found) == inside, (ring, x, y)
+
+
 def test_stand_outlines_count_both_ends(spark, out_dir):
     """Made-up trips: one stand of three places, and ends inside, on the edge and outside of its outline."""
     corners = ["(-73.985,40.755)", "(-73.9845,40.755)", "(-73.985,40.7555)"]

@@ -1,9 +1,9 @@
 """Find the nearest places to many locations, however far away they are.
 
-Locations and places are gathered in small tiles, of which only the box around their contents counts. Each
-location tile starts from the largest tiles of places and goes down step by step to smaller ones, leaving out those that
-can't hold any of the nearest places: the k-th place is at most as far as the far corners of tiles with k places in
-all. So a tile of locations meets a few tiles of places at each step, wherever it lies and however uneven they are.
+Locations and places are gathered in tiles, of which only the box around their contents counts. The search starts from
+the largest tiles of both and goes down step by step to smaller ones, leaving out place tiles that can't hold any of the
+nearest places: the k-th place is at most as far as the far corners of tiles with k places in all. So a tile of locations
+meets a few tiles of places at each step, wherever it lies and however uneven they are, and neighbours share all but the last steps.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from hotgrid.operators.joins import tile_index
 from hotgrid.operators.ranking import top_k_per_group
 from hotgrid.session import cut_lineage
 
-#: Edge of the smallest tiles, in coordinate units, and how many places a square eight tiles wide should hold.
+#: Edge of the smallest tiles, in coordinate units, and how many places a square four tiles wide should hold.
 TILE, CROWD = 2.0**-14, 4
 #: Tiles of each step are 2**_BITS times as wide as those of the next.
 _BITS = 2
@@ -44,38 +44,49 @@ def _reach(axis: str) -> Column:
     return F.greatest(F.col(f"{axis}_hi") - F.col(f"q{axis}_lo"), F.col(f"q{axis}_hi") - F.col(f"{axis}_lo"))
 
 
+def gathered(asked: DataFrame, step: int, above: int) -> DataFrame:
+    """Location tiles of a step (cqx, cqy) with the box around their contents and their tile at a step above (qx, qy)."""
+    own = [F.shiftright(c, _BITS * step).alias(f"c{c}") for c in ("qx", "qy")]
+    outer = [F.shiftright(c, _BITS * above).alias(c) for c in ("qx", "qy")]
+    box = [(F.min if side.endswith("lo") else F.max)(f"q{side}").alias(f"q{side}") for side in _SIDES]
+    return asked.groupBy(*own, *outer).agg(*box)
+
+
 def _nearest_tiles(asked: DataFrame, leaves: DataFrame, k: int) -> DataFrame:
     """Pairs (qx, qy, px, py) of a location tile and a place tile that may hold one of its k nearest places."""
     widest = leaves.agg(F.max(F.greatest(F.abs("px"), F.abs("py")))).first()[0] or 0
     steps = -(-int(widest).bit_length() // _BITS)
-    # At the top, only the sign of a tile's index is left.
+    # At the top, only the sign of a place tile's index is left.
     ends = F.array(F.lit(-1).cast("bigint"), F.lit(0).cast("bigint"))
-    kept = asked.withColumn("px", F.explode(ends)).withColumn("py", F.explode(ends))
-    tile = Window.partitionBy("qx", "qy")
+    kept = gathered(asked, steps, steps).select("qx", "qy").withColumn("px", F.explode(ends)).withColumn("py", F.explode(ends))
+    tile = Window.partitionBy("cqx", "cqy")
+    above = steps
     for step in range(steps, -1, -1):
         own = [F.shiftright(c, _BITS * step).alias(f"c{c}") for c in ("px", "py")]
-        above = [F.shiftright(c, _BITS * min(step + 1, steps)).alias(c) for c in ("px", "py")]
+        outer = [F.shiftright(c, _BITS * min(step + 1, steps)).alias(c) for c in ("px", "py")]
         box = [F.min("x_lo").alias("x_lo"), F.max("x_hi").alias("x_hi"), F.min("y_lo").alias("y_lo"), F.max("y_hi").alias("y_hi")]
-        below = leaves.groupBy(*own, *above).agg(*box, F.sum("n").alias("n"))
-        met = kept.join(below, ["px", "py"]).withColumns({"near": euclidean(_gap("x"), _gap("y")), "far": euclidean(_reach("x"), _reach("y"))})
+        below = leaves.groupBy(*own, *outer).agg(*box, F.sum("n").alias("n"))
+        # Location tiles are a step smaller than place tiles, which keeps the bounds tight.
+        asking, above = gathered(asked, max(step - 1, 0), above), max(step - 1, 0)
+        met = kept.join(below, ["px", "py"]).join(asking, ["qx", "qy"]).withColumns({"near": euclidean(_gap("x"), _gap("y")), "far": euclidean(_reach("x"), _reach("y"))})
         so_far = F.sum("n").over(tile.orderBy("far", "cpx", "cpy"))
         met = met.withColumn("enough", F.when(so_far >= k, F.col("far"))).withColumn("bound", F.min("enough").over(tile))
         # The bound is widened by some rounding units; without k places in all, every tile stays.
         likely = met.where(F.col("bound").isNull() | (F.col("near") <= F.col("bound") * (1 + 1e-12)))
-        kept = likely.select("qx", "qy", *(f"q{side}" for side in _SIDES), F.col("cpx").alias("px"), F.col("cpy").alias("py"))
-    return kept.select("qx", "qy", "px", "py")
+        kept = likely.select(*(F.col(f"c{c}").alias(c) for c in ("qx", "qy", "px", "py")))
+    return kept
 
 
 def choose_tile(places: DataFrame, smallest: float = TILE, crowd: int = CROWD) -> float:
-    """An eighth of the widest square in which a place has at most about ``crowd`` places around it.
+    """A quarter of the widest square in which a place has at most about ``crowd`` places around it.
 
-    Pickups are denser than places, so narrow tiles spread them over more tasks and leave each few places to look through.
+    So a location has few places to look through, and there are no more location tiles than places call for.
     """
     tiles = _tiled(places, "p", smallest).groupBy("px", "py").agg(F.count("*").alias("n"))
     wider = tiles.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(15))))
     sums = wider.groupBy("step", F.expr("shiftright(px, step)"), F.expr("shiftright(py, step)")).agg(F.sum("n").cast("double").alias("n"))
     fitting = sums.groupBy("step").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("around")).where(F.col("around") <= crowd)
-    return smallest * 2.0 ** max((fitting.agg(F.max("step")).first()[0] or 0) - 3, 0)
+    return smallest * 2.0 ** max((fitting.agg(F.max("step")).first()[0] or 0) - 2, 0)
 
 
 def nearest_places(locations: DataFrame, places: DataFrame, k: int = 3, tile: float | None = None) -> DataFrame:
@@ -88,7 +99,7 @@ def nearest_places(locations: DataFrame, places: DataFrame, k: int = 3, tile: fl
     places = cut_lineage(top_k_per_group(places.select("point_id", "x", "y"), ["x", "y"], k, [F.col("point_id").asc()]).drop("rank"))
     tile = tile or choose_tile(places)
     locations, places = _tiled(locations, "q", tile), _tiled(places, "p", tile)
-    asked = _boxes(locations, "q").drop("n").withColumnsRenamed({side: f"q{side}" for side in _SIDES})
+    asked = cut_lineage(_boxes(locations, "q").drop("n").withColumnsRenamed({side: f"q{side}" for side in _SIDES}))
     tiles = _nearest_tiles(asked, cut_lineage(_boxes(places, "p")), k)
     known = tiles.join(places, ["px", "py"]).groupBy("qx", "qy").agg(F.collect_list(F.struct("point_id", "x", "y")).alias("known"))
     # Each location looks through its tile's few places by itself, so no pairs are written or sorted.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.operators.components import components
 from hotgrid.operators.forecast import forecast_daily_counts
-from hotgrid.operators.nearest import nearest_places
+from hotgrid.operators.nearest import gathered, nearest_places
 from hotgrid.operators.stands import stands
 from hotgrid.operators.trends import mann_kendall
 from hotgrid.plans import cells, demand, loading, points, text_files, trips, zones
@@ -195,3 +195,11 @@ def test_nearest_places_far_apart_equal_and_few(spark):
         assert [tuple(r)[2:] for r in found if (r["x"], r["y"]) == place] == by_distance(place, known)
     assert nearest_places(spark.createDataFrame(asked, "x double, y double"), places.where("point_id > 3")).count() == 6
     assert nearest_places(spark.createDataFrame(asked, "x double, y double"), places.where("point_id > 9")).count() == 0
+
+
+def test_neighbouring_locations_share_the_first_steps(spark):
+    """A search goes down from few large tiles of locations, not from every small one."""
+    tiles = [(x, y, x / 8, x / 8 + 0.1, y / 8, y / 8 + 0.1) for x in range(-8, 8) for y in range(-8, 8)]
+    asked = spark.createDataFrame(tiles, "qx long, qy long, qx_lo double, qx_hi double, qy_lo double, qy_hi double")
+    assert [gathered(asked, step, 3).count() for step in range(4)] == [256, 16, 4, 4]
+    assert tuple(gathered(asked, 1, 2).where("cqx = -2 and cqy = 1").first()) == (-2, 1, -1, 0, -1.0, -0.525, 0.5, 0.975)

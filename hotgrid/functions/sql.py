@@ -38,12 +38,22 @@ def _coords_sql(arg: str) -> str:
     return f"transform({numbers}, v -> CASE WHEN abs(v) <= {MAX_DOUBLE!r} THEN v END)"
 
 
+def _within_sql(a: str, b: str) -> str:
+    """The last branches of a CASE that tests the distance of two decoded coordinate arrays."""
+    used = f"least(size({a}), size({b}))"
+    return f"""
+              WHEN exists(slice({a}, 1, {used}), v -> v IS NULL) OR exists(slice({b}, 1, {used}), v -> v IS NULL) THEN NULL
+              ELSE sqrt(aggregate(zip_with({a}, {b}, (x, y) -> (x - y) * (x - y)), 0D, (sum, q) -> sum + coalesce(q, 0D))) <= d"""
+
+
 def register_sql_functions(spark: SparkSession) -> None:
-    """Define ``ST_Contains``, ``ST_Within`` and ``hotgrid_coords`` as temporary SQL functions.
+    """Define ``ST_Contains``, ``ST_Within``, ``hotgrid_coords`` and ``hotgrid_within`` as temporary SQL functions.
 
     ``hotgrid_coords(text)`` decodes coordinate text to ARRAY<DOUBLE> (NULL
     elements where a field is not a finite number), which SQL joins use to
-    derive grid-tile keys in front of the spatial predicate.
+    derive grid-tile keys in front of the spatial predicate. ``hotgrid_within(a, b, d)``
+    is the test of ``ST_Within`` on such arrays, so a join decodes each text once
+    instead of once a pair.
     """
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION hotgrid_coords(t STRING) RETURNS ARRAY<DOUBLE> RETURN "
@@ -61,16 +71,19 @@ def register_sql_functions(spark: SparkSession) -> None:
         """
     )
     spark.sql(
-        """
+        f"""
         CREATE OR REPLACE TEMPORARY FUNCTION ST_Within(p1 STRING, p2 STRING, d DOUBLE)
         RETURNS BOOLEAN RETURN
           transform(array(struct(hotgrid_coords(p1) AS a, hotgrid_coords(p2) AS b)), t ->
             CASE
               WHEN p1 IS NULL OR p2 IS NULL OR d IS NULL THEN NULL
-              WHEN exists(slice(t.a, 1, least(size(t.a), size(t.b))), v -> v IS NULL)
-                OR exists(slice(t.b, 1, least(size(t.a), size(t.b))), v -> v IS NULL)
-              THEN NULL
-              ELSE sqrt(aggregate(zip_with(t.a, t.b, (x, y) -> (x - y) * (x - y)), 0D, (sum, q) -> sum + coalesce(q, 0D))) <= d
+{_within_sql("t.a", "t.b")}
             END)[0]
         """
     )
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION hotgrid_within(a ARRAY<DOUBLE>, b ARRAY<DOUBLE>, d DOUBLE)
+        RETURNS BOOLEAN RETURN CASE WHEN a IS NULL OR b IS NULL OR d IS NULL THEN NULL {_within_sql("a", "b")} END
+        """
+    )

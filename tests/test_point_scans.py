@@ -28,6 +28,18 @@ def test_sql_distance_compares_as_many_numbers_as_both_texts_have(spark, out_dir
     assert [r[0] for r in listed(points.sql_distance_query(spark, out_dir))] == [0, 1, 3, 4]
 
 
+def test_sql_distance_join_meets_no_rows_in_a_nested_loop(spark, out_dir):
+    """Made-up texts, some without numbers or with unusable ones; the pairs are those of ST_Within on the texts."""
+    texts = ["-73.98,40.75", "-73.9805,40.7505", "-73.9805", ",", ",,", "", "-73.98,40.75,9", "-73.98,x", "x", None, "-73.98,41"]
+    save(spark, out_dir, "points", [{"point_id": i, "point": text} for i, text in enumerate(texts)])
+    pairs = points.sql_distance_join(spark, out_dir)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    every = spark.read.parquet(f"{out_dir}/points.parquet")
+    expected = spark.sql("SELECT a.point_id, b.point_id FROM {p} a JOIN {p} b ON ST_Within(a.point, b.point, 0.001D)", p=every)
+    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_days_of_pickups_in_a_leap_year(spark, out_dir):
     times = ["2012-02-29 00:00:00", "2012-12-31 23:59:59 EST", "2011-12-31 10:00:00", "2011-02-29 10:00:00", None]
     save(spark, out_dir, "trips", [{"trip_id": i, "pickup_time": time} for i, time in enumerate(times)])

@@ -1,9 +1,12 @@
 """Exact counts of close pairs at any radius, without comparing most of them.
 
-Locations are packed into blocks of neighbours, and blocks into pages. Two bounding boxes tell most pairs at once: if even
-their farthest corners are within the radius, all pairs count by multiplication, and if their nearest edges are
-beyond it, none does. First pages meet pages; only where a radius cuts between them do their blocks meet, and only
-where it cuts between blocks are locations compared. A large radius thus costs about as much as a small one.
+Locations are packed into blocks of neighbours. Two bounding boxes tell most pairs at once: if even their farthest
+corners are within the radius, all pairs count by multiplication, and if their nearest edges are beyond it, none does.
+Only where a radius cuts between two blocks do the locations of one meet the other's box, and only where it cuts there
+are locations compared. A large radius thus costs about as much as a small one.
+
+Blocks are dealt into pages, and every two pages meet in a task. So a block travels once for each page, however many
+other blocks a radius cuts from it.
 
 The bounds are computed by the same rounded operations as a distance. Rounding keeps order, so they hold exactly.
 """
@@ -16,17 +19,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.operators.filters import euclidean
-from hotgrid.operators.joins import prefixed
 from hotgrid.session import cut_lineage
 
-#: Locations of a block, and blocks of a page.
-BLOCK, PAGE = 256, 256
-#: Pages of a group are dealt into so many hands, and every hand meets every other in a task of its own.
-HANDS = 8
+#: Locations of a block, and blocks of one set that a page should hold at most.
+BLOCK, PAGE = 64, 32_768
+#: Pages at least, so that there is work for many tasks.
+PAGES = 8
+#: Lines of a block's locations compared at once.
+LINES = 1024
 _BOX = ["x1", "y1", "x2", "y2"]
 _BLOCKS = "set string, slab int, run int, x1 double, y1 double, x2 double, y2 double, m bigint, packed binary"
 
@@ -58,33 +61,52 @@ def location_blocks(locations: DataFrame) -> DataFrame:
     return dealt.select("set", F.spark_partition_id().alias("slab"), "x", "y", "m").mapInArrow(partial(_pack, BLOCK), _BLOCKS)
 
 
-def _judge(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split pairs of boxes with their radii into settled counts (set, d, pairs) and what is still open."""
-    far = [F.greatest(F.col(f"a_{v}2") - F.col(f"b_{v}1"), F.col(f"b_{v}2") - F.col(f"a_{v}1")) for v in "xy"]
-    near = [F.greatest(F.col(f"a_{v}1") - F.col(f"b_{v}2"), F.col(f"b_{v}1") - F.col(f"a_{v}2"), F.lit(0.0)) for v in "xy"]
-    judged = pairs.withColumns({"nearest": euclidean(*near), "farthest": euclidean(*far)})
-
-    def chosen(rule) -> Column:
-        return F.filter("radii", rule)
-
-    within = judged.select("set", F.explode(chosen(lambda d: d >= F.col("farthest"))).alias("d"), (F.col("a_m") * F.col("b_m") * F.col("times")).alias("pairs"))
-    cut = judged.withColumn("radii", chosen(lambda d: (d >= F.col("nearest")) & (d < F.col("farthest")))).where(F.size("radii") > 0)
-    return within, cut.drop("nearest", "farthest")
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count pairs of two blocks within each open radius, location by location."""
-    for batch in batches:
-        found = []
-        for row in batch.to_pylist():
-            (ax, ay, am), (bx, by, bm) = (np.frombuffer(row[name]).reshape(3, -1) for name in ("a_packed", "b_packed"))
-            dx, dy = ax[:, None] - bx, ay[:, None] - by
-            distance = np.sqrt(dx * dx + dy * dy)
-            for d in row["radii"]:
-                # Sums of one line stay below 2**53, so they are exact; lines are added as integers.
-                near = ((distance <= d) @ bm).tolist()
-                found.append((row["set"], d, row["times"] * sum(int(m) * int(n) for m, n in zip(am.tolist(), near))))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.string(), pa.float64(), pa.int64()))], ["set", "d", "pairs"])
+def _cut(radii: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the first radius that reaches from box a to box b, and of the first that holds all pairs."""
+    near = [np.maximum(np.maximum(a[i] - b[i + 2], b[i] - a[i + 2]), 0.0) for i in (0, 1)]
+    far = [np.maximum(a[i + 2] - b[i], b[i + 2] - a[i]) for i in (0, 1)]
+    first, last = (np.searchsorted(radii, np.sqrt(dx * dx + dy * dy)) for dx, dy in (near, far))
+    return first, last
+
+
+def _meet(blocks: pa.Table) -> pa.Table:
+    """Ordered pairs within each radius between the blocks of two pages, or of one page with itself."""
+    radii = np.array(blocks["radii"][0].as_py(), float)
+    box, held, page = np.stack([blocks[c].to_numpy() for c in _BOX]), blocks["m"].to_numpy(), blocks["page"].to_numpy()
+    packed = [np.frombuffer(one.as_py()).reshape(3, -1) for one in blocks["packed"]]
+    # Short blocks are filled up with places that are near to nothing.
+    places = np.full((3, len(packed), max(one.shape[1] for one in packed)), np.nan)
+    for i, one in enumerate(packed):
+        places[:, i, : one.shape[1]] = one
+    (x, y), m = places[:2], np.nan_to_num(places[2]).astype(np.int64)
+    low, high = (blocks[c][0].as_py() for c in ("low", "high"))
+    ones, others = np.flatnonzero(page == low), np.flatnonzero(page == high)
+    # Pairs that count from a radius on, and pairs that count at one radius.
+    since, at = np.zeros(len(radii) + 1, np.int64), np.zeros(len(radii), np.int64)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for i, a in enumerate(ones):
+            b = others[i:] if low == high else others
+            times = np.where(b == a, 1, 2)
+            first, last = _cut(radii, box[:, a, None], box[:, b])
+            whole = first == last
+            np.add.at(since, last[whole], held[a] * (times * held[b])[whole])
+            b, times = b[~whole], times[~whole]
+            n = packed[a].shape[1]
+            ax, ay, am = x[a, :n, None], y[a, :n, None], m[a, :n]
+            first, last = _cut(radii, np.stack([ax, ay, ax, ay]), box[:, b][:, None])
+            np.add.at(since, last, am[:, None] * (times * held[b]))
+            line, block = np.nonzero(first < last)
+            first, last = first[line, block], last[line, block]
+            for r in range(first.min(initial=len(radii)), last.max(initial=0)):
+                open_ones = np.flatnonzero((first <= r) & (r < last))
+                for begin in range(0, len(open_ones), LINES):
+                    part = open_ones[begin : begin + LINES]
+                    to, of = block[part], line[part]
+                    dx, dy = ax[of] - x[b[to]], ay[of] - y[b[to]]
+                    near = np.sqrt(dx * dx + dy * dy) <= radii[r]
+                    at[r] += (am[of] * times[to]) @ np.where(near, m[b[to]], 0).sum(axis=1)
+    pairs = np.cumsum(since)[:-1] + at
+    return pa.table({"set": pa.repeat(blocks["set"][0], len(radii)), "d": pa.array(radii), "pairs": pa.array(pairs)})
 
 
 def count_close_pairs(locations: DataFrame, radii: DataFrame) -> DataFrame:
@@ -96,32 +118,10 @@ def count_close_pairs(locations: DataFrame, radii: DataFrame) -> DataFrame:
     """
     blocks = cut_lineage(location_blocks(locations))
     every = F.broadcast(radii.where("d >= 0").agg(F.sort_array(F.collect_set("d")).alias("radii")))
-    page = F.floor(F.col("run") / PAGE).cast("int").alias("page")
-    shape = ["set", "slab", "run", page, *_BOX, "m"]
-    box = [F.min(c).alias(c) for c in _BOX[:2]] + [F.max(c).alias(c) for c in _BOX[2:]]
-    pages = blocks.select(*shape).groupBy("set", "slab", "page").agg(*box, F.sum("m").alias("m"))
-    place = F.struct("slab", "page")
-    pages = pages.withColumn("hand", F.pmod(F.xxhash64("slab", "page"), F.lit(HANDS)))
-    hands = F.sequence(F.lit(0), F.lit(HANDS - 1)).cast("array<bigint>")
-    left = prefixed(pages.withColumns({"at": place, "other": F.explode(hands)}), "a_")
-    right = prefixed(pages.withColumns({"at": place, "other": F.explode(hands)}), "b_")
-    met = left.join(right, (F.col("a_set") == F.col("b_set")) & (F.col("a_hand") == F.col("b_other")) & (F.col("a_other") == F.col("b_hand")))
-    met = met.where("a_at <= b_at").withColumns({"set": F.col("a_set"), "times": F.when(F.col("a_at") == F.col("b_at"), 1).otherwise(2).cast("bigint")})
-    settled, cut = _judge(met.join(every))
-
-    # Blocks of the pages that a radius cuts.
-    parts = blocks.select(*shape)
-    cut = cut.select("set", "radii", *(f"{side}_{c}" for side in "ab" for c in ("slab", "page")))
-    for side in "ab":
-        cut = cut.join(prefixed(parts, f"{side}_").withColumnRenamed(f"{side}_set", "set"), ["set", f"{side}_slab", f"{side}_page"])
-    order = F.struct("a_slab", "a_run"), F.struct("b_slab", "b_run")
-    same_page = (F.col("a_slab") == F.col("b_slab")) & (F.col("a_page") == F.col("b_page"))
-    cut = cut.where(~same_page | (order[0] <= order[1])).withColumn("times", F.when(order[0] == order[1], 1).otherwise(2).cast("bigint"))
-    inside, open_ones = _judge(cut)
-
-    open_ones = open_ones.select("set", "radii", "times", "a_slab", "a_run", "b_slab", "b_run")
-    for side in "ab":
-        held = prefixed(blocks.select("set", "slab", "run", "packed"), f"{side}_").withColumnRenamed(f"{side}_set", "set")
-        open_ones = open_ones.join(held, ["set", f"{side}_slab", f"{side}_run"])
-    compared = open_ones.select("set", "radii", "times", "a_packed", "b_packed").mapInArrow(_compare, "set string, d double, pairs bigint")
-    return settled.union(inside).union(compared).groupBy("set", "d").agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
+    largest = blocks.groupBy("set").count().agg(F.max("count")).first()[0] or 0
+    pages = max(PAGES, math.ceil(largest / PAGE))
+    dealt = blocks.withColumn("page", F.pmod(F.xxhash64("slab", "run"), F.lit(pages))).join(every)
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(pages - 1)).cast("array<bigint>")))
+    met = met.withColumns({"low": F.least("page", "other"), "high": F.greatest("page", "other")})
+    counted = met.groupBy("set", "low", "high").applyInArrow(_meet, "set string, d double, pairs bigint")
+    return counted.groupBy("set", "d").agg(F.sum("pairs").alias("pairs")).where("pairs > 0")

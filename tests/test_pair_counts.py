@@ -35,3 +35,12 @@ def test_pairs_of_every_set_and_radius(spark, monkeypatch, block, page):
 def test_no_places_have_no_pairs(spark):
     none = spark.createDataFrame([], "set string, x double, y double, m bigint")
     assert pair_tree.count_close_pairs(none, spark.createDataFrame([(1.0,)], "d double")).count() == 0
+
+
+def test_places_travel_by_page_not_by_pair(spark):
+    """A radius cuts between more and more blocks as places grow, so their places must not be joined to each such pair."""
+    places = spark.range(2000).selectExpr("'' AS set", "id % 50 / 1D AS x", "id / 50D AS y", "1L AS m")
+    counts = pair_tree.count_close_pairs(places, spark.createDataFrame([(100.0,), (0.0,)], "d double"))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "HashJoin" not in plan and "SortMergeJoin" not in plan
+    assert {r["d"]: r["pairs"] for r in counts.collect()} == {100.0: 2000 * 2000, 0.0: 2000}

op8_fingerprints: cut each text into words once, with a faster pattern

Symptom: Fingerprints of documents took far more CPU than reading and hashing the texts needs.
Evidence: Over 0.10 GB, op8_fingerprints took 1424 seconds of JVM CPU a GB. Nearly all of it was matching words: Java is slow at a character class that excludes blanks and seven marks, and Spark evaluated the hashes of all sections twice, for the root and for the list of sections.
Fix: The pattern looks ahead for the marks instead of excluding them in one class, and matches the same words. Root and list are read from one array, which Spark computes once.
Effect: at 0.6 GB of input CPU 1476 -> 662 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 59 -> 24 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 15521 -> 5230 s, shuffle 9.90 -> 9.90 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 199 -> 67 s, peak JVM execution memory of a task 305 -> 305 MB; with hot keys, at 0.6 GB of input CPU 620 -> 327 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from hotgrid.llm.columns import with_results
 
 #: A word with the blanks after it. Marks of sentence ends close a word where no blank does, and very long ones are cut after 40 characters.
-WORD = r"[^\s。，、！？；：]{1,40}+[。，、！？；：]*+\s*+|[。，、！？；：]++\s*+|\s++"
+#: Their characters are told by a look ahead: Java tests a class that excludes blanks and several marks much more slowly.
+WORD = r"(?:(?![。，、！？；：])\S){1,40}+[。，、！？；：]*+\s*+|[。，、！？；：]++\s*+|\s++"
 #: One word in four ends a part.
 ENDS = 4
 #: Ranges of documents that are sorted on their own: at least so many, and more for more text than this in each.
@@ -33,8 +34,9 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint of a text; null counts as empty."""
     sections = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda line: F.transform(_parts(line), F.md5))
     hashed = F.transform(sections, lambda parts: F.struct(F.md5(F.array_join(parts, "")).alias("own"), F.array_join(F.transform(parts, lambda part: F.substring(part, 1, 6)), ".").alias("parts")))
-    root = F.md5(F.array_join(hashed["own"], ""))
-    return F.concat(root, F.lit("|"), F.array_join(F.transform(hashed, lambda s: F.concat(F.substring(s["own"], 1, 8), F.lit(":"), s["parts"])), "/"))
+    # Root and sections are both read from fields of one array. Spark computes it once, but would repeat it if one of them were derived by a lambda.
+    written = F.transform(hashed, lambda s: F.struct(s["own"], F.concat(F.substring(s["own"], 1, 8), F.lit(":"), s["parts"]).alias("section")))
+    return F.concat(F.md5(F.array_join(written["own"], "")), F.lit("|"), F.array_join(written["section"], "/"))
 
 
 def likeness(one: Column, other: Column) -> Column:
